@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from inkflow.functions.clock import epoch_to_wall_clock, key_text
 from inkflow.session import PACIFIC
 
+# Python code here runs on executors; ship it by value so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters replaced by "_" before normalisation: < > : " / \ | ? * . and space.
 REPLACED_CHARACTERS = '<>:"/\\|?*. '
 # Characters a safe name may keep after truncation.

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from inkflow.session import PACIFIC
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +32,7 @@ def epoch_to_utc(c: Column | str) -> Column:
 
 def epoch_to_wall_clock(c: Column | str, tz: str = PACIFIC) -> Column:
     """Epoch seconds as the wall-clock reading in ``tz``, following daylight saving."""
-    utc_reading = F.timestamp_add("SECOND", _col(c), _EPOCH_NTZ)
+    utc_reading = F.timestamp_add("SECOND", _col(c), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_reading)
 
 
@@ -42,7 +45,7 @@ def wall_clock_to_epoch(c: Column | str, tz: str = PACIFIC) -> Column:
     local = _col(c)
     utc_reading = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
     shown = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_reading)
-    return F.when(shown == local, F.timestamp_diff("SECOND", _EPOCH_NTZ, utc_reading))
+    return F.when(shown == local, F.timestamp_diff("SECOND", _epoch_ntz(), utc_reading))
 
 
 def wall_clock_text(c: Column | str) -> Column:
@@ -90,7 +93,7 @@ def midnight_epoch(date_text: Column | str, tz: str = PACIFIC) -> Column:
                    F.substring(t, 7, 2), F.lit(" 00:00:00"))
     local = F.when(t.rlike("^[0-9]{8}$"), iso.try_cast("timestamp_ntz"))
     utc_reading = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, utc_reading)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), utc_reading)
 
 
 def local_midnight_epoch(date_text: str, tz: str = PACIFIC) -> int:

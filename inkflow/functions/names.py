@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from inkflow.functions.clock import epoch_to_wall_clock, key_text
 from inkflow.session import PACIFIC
@@ -24,7 +25,7 @@ KEPT_PATTERN = r"[^-_.() A-Za-z0-9]"
 MAX_NAME_LENGTH = 61
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkd_ascii(names: pd.Series) -> pd.Series:
     """Unicode NFKD, then drop every character outside ASCII (Spark has no NFKD)."""
     return names.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")

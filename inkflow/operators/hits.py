@@ -47,15 +47,21 @@ def semi_join_owners(hits: DataFrame, owners: DataFrame, column: str = "requeste
     return hits.join(owners.select(F.col("email").alias(column)).distinct(), column, "left_semi")
 
 
+TIEBREAK_COLUMNS = ["user_id", "owner", "document_name", "original_filename", "created", "status",
+                    "requested_owner"]
+
+
 def _latest_key(updated: Column) -> Column:
     # min_by key: greatest updated first (unparseable lowest), then latest fetch,
-    # then smallest load_date, page, pos; the remaining columns break exact ties.
+    # then smallest load_date, page, pos; the remaining columns, non-null values
+    # first, break ties between rows that differ only there.
+    tiebreak = []
+    for c in TIEBREAK_COLUMNS:
+        tiebreak += [F.col(c).isNull(), F.col(c)]
     return F.struct(
         F.coalesce(-updated, F.lit(2**63 - 1).cast("bigint")).alias("u"),
         (-F.unix_micros(F.col("fetched_at"))).alias("f"),
-        F.col("load_date"), F.col("page"), F.col("pos"),
-        F.col("user_id"), F.col("owner"), F.col("document_name"), F.col("original_filename"),
-        F.col("created"), F.col("status"), F.col("requested_owner"),
+        F.col("load_date"), F.col("page"), F.col("pos"), *tiebreak,
     )
 
 
@@ -73,11 +79,6 @@ def latest_per_document(hits: DataFrame, key: str = "id") -> DataFrame:
     return out.withColumn("updated", F.col("_updated")).drop("_updated")
 
 
-def greatest_version(hits: DataFrame, key: str = "id") -> DataFrame:
-    """One row per id: its row with the greatest digits-only updated (ties broken stably)."""
-    return latest_per_document(hits, key)
-
-
 def manifest_columns(tz: str = PACIFIC) -> list[Column]:
     """Hit (with bigint epochs) to manifest columns: wall-clock text and the archive key."""
     return [

@@ -80,3 +80,48 @@ class VersionedTable:
         target = f"{self.root}/v={(max(taken) + 1 if taken else 1):08d}"
         df.write.mode("errorifexists").parquet(target)
         return target
+
+
+class AppendOnlyTable:
+    """An insert-only parquet table: every append is a new ``batch=<n>`` folder.
+
+    An append costs only the rows appended.  A batch becomes visible when its
+    ``_SUCCESS`` marker exists, so readers never see half of one, and a failed
+    append leaves no visible rows.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _batches(self, spark: SparkSession) -> tuple[list[str], list[int]]:
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        complete, taken = [], []
+        if not fs.exists(path):
+            return complete, taken
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and name[6:].isdigit():
+                taken.append(int(name[6:]))
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    complete.append(f"{self.root}/{name}")
+        return sorted(complete), taken
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._batches(spark)[0])
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        paths, _ = self._batches(spark)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed batch under {self.root}")
+            return spark.createDataFrame([], schema)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def append(self, df: DataFrame) -> str:
+        _, taken = self._batches(df.sparkSession)
+        target = f"{self.root}/batch={(max(taken) + 1 if taken else 1):08d}"
+        df.write.mode("errorifexists").parquet(target)
+        return target

@@ -31,12 +31,12 @@ def test_document_load_twice_adds_nothing(spark, tables, scratch):
     inputs = loads.Inputs(spark, folder)
     d = inputs.manifest_date(None)
     day = inputs.manifests.where(F.col("dataloader") == d)
-    path = f"{scratch}/document"
-    first, ok = loads.append_load(path, day, inputs.user_dim, loads.default_now(d), inputs.document_dim)
-    n = spark.read.parquet(path).count()
-    second, _ = loads.append_load(path, day, inputs.user_dim, loads.default_now(d))
+    table = loads.AppendOnlyTable(f"{scratch}/document")
+    first, ok = loads.append_load(table, day, inputs.user_dim, loads.default_now(d), inputs.document_dim)
+    n = table.read(spark).count()
+    second, _ = loads.append_load(table, day, inputs.user_dim, loads.default_now(d))
     assert second.count() == 0
-    assert spark.read.parquet(path).count() == n
+    assert table.read(spark).count() == n
 
 
 def test_restart_completes_without_duplicates(spark, tables):

@@ -130,23 +130,33 @@ def shared_keys(rows: DataFrame) -> DataFrame:
 
 
 def contract_export(inputs: Inputs, run_date: str, store_root: str | None = None,
-                    manifest_root: str | None = None) -> DataFrame:
+                    manifest_root: str | None = None, report_root: str | None = None) -> DataFrame:
     """Select, archive and write one run's manifest; returns the manifest rows.
 
-    With locations given: refuses to write anything when two selected documents
-    share a key, stores each blob, leaves failed uploads out of the manifest (the
-    next overlapping run retries them) and replaces only ``dataloader=<d>``.
+    With locations given: refuses to store anything when two selected documents
+    share a key, stores each usable blob, records every selected document's
+    outcome (download or upload error) under ``report_root``, leaves failed
+    documents out of the manifest (the next overlapping run retries them) and
+    replaces only ``dataloader=<d>``.
     """
     rows = manifest_rows(export_selection(inputs, run_date), run_date)
-    ready = archivable(rows, inputs.blobs)
+    with_bytes = attach_blobs(rows, inputs.blobs)
+    ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
     if store_root is None or manifest_root is None:
         return ready.drop("content", "bytes", "md5", "error")
     spark = inputs.spark
-    ready = ready.checkpoint()
-    if shared_keys(ready).limit(1).count():
+    with_bytes = with_bytes.checkpoint()
+    if shared_keys(with_bytes).limit(1).count():
         raise KeyViolation(f"run {run_date}: two documents share one object key; nothing stored")
+    ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     outcome = write_blobs(ready, store_root).checkpoint()
+    if report_root:
+        skipped = with_bytes.join(ready.select("id"), "id", "left_anti").select(
+            "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),
+            F.when(F.col("s3_id").isNull(), F.lit("null key")).otherwise(F.col("error")).alias("error"))
+        (outcome.unionByName(skipped).write.mode("overwrite")
+         .parquet(f"{report_root.rstrip('/')}/dataloader={run_date}"))
     stored = outcome.where(F.col("error").isNull()).select("id")
     manifest = ready.join(stored, "id", "left_semi").drop("content", "bytes", "md5", "error")
     write_manifest(manifest, manifest_root, run_date)

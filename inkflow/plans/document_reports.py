@@ -191,3 +191,9 @@ def superseded_documents(spark, tables: str) -> DataFrame:
     later = versions.join(stored, "id").where(F.col("v") > F.col("stored_updated"))
     return later.groupBy("id", "stored_updated").agg(
         F.max("v").alias("latest_updated"), F.count(F.lit(1)).alias("versions"))
+
+
+def stored_orphan_documents(spark, tables: str) -> DataFrame:
+    """Stored documents whose non-null owner is in no user row: the target's foreign key, audited."""
+    inputs = Inputs(spark, tables)
+    return orphan_references(inputs.document_dim, inputs.user_dim, "owner_id").select("id", "owner_id", "updated")

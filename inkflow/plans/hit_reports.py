@@ -27,7 +27,7 @@ from inkflow.operators.hits import (
     typed_hits,
 )
 from inkflow.operators.ordering import rank_within, take_while
-from inkflow.plans.export import candidates_all_runs, export_selection, exportable_owners
+from inkflow.plans.export import candidates_all_runs, exportable_owners
 from inkflow.plans.inputs import Inputs
 from inkflow.session import LOOKBACK_SECONDS, PACIFIC
 from inkflow.sources.blobs import attach_blobs

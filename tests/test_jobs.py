@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkflow.operators.merge import KeyViolation
-from inkflow.plans import document_reports, export, hit_reports, history, loads, member_reports, users
+from inkflow.plans import document_reports, export, hit_reports, history, loads, users
 
 
 def test_pending_archive_is_subset_of_window_and_not_stored(spark, tables):

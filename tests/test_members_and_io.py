@@ -4,11 +4,9 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from inkflow.operators.members import flag_exportable, flatten_members
-from inkflow.operators.merge import KeyViolation
 from inkflow.schemas import USER_CSV, USER_CSV_COLUMNS
 from inkflow.sources.blobs import safe_key, write_blobs
 from inkflow.sources.csv import read_users_csv, write_users_csv

@@ -49,27 +49,27 @@ def wall_clock_to_epoch(c: Column | str, tz: str = PACIFIC) -> Column:
 
 
 def wall_clock_text(c: Column | str) -> Column:
-    """A wall-clock reading as ``MM-dd-yyyy HH:mm:ss``."""
+    """A wall-clock reading as ``MM-dd-yyyy HH:mm:ss``; null stays null."""
     t = _col(c)
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%02d-%02d-%04d %02d:%02d:%02d",
         F.month(t), F.dayofmonth(t), F.year(t), F.hour(t), F.minute(t), F.second(t),
-    )
+    ))
 
 
 def key_text(c: Column | str) -> Column:
     """A wall-clock reading as ``MM-dd-yyyy'T'HH-mm-ss``, the form used in object keys."""
     t = _col(c)
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%02d-%02d-%04dT%02d-%02d-%02d",
         F.month(t), F.dayofmonth(t), F.year(t), F.hour(t), F.minute(t), F.second(t),
-    )
+    ))
 
 
 def day_key(c: Column | str) -> Column:
     """The date of a reading as zero-padded ``yyyyMMdd`` text."""
     t = _col(c)
-    return F.format_string("%04d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t))
+    return F.when(t.isNotNull(), F.format_string("%04d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t)))
 
 
 def parse_wall_clock(c: Column | str) -> Column:

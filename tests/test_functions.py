@@ -117,3 +117,12 @@ def test_number_and_flag_reads(spark):
     rows = df.select(digits_epoch("a").alias("a"), signed_integer("b").alias("b"), text_flag("c").alias("c")).collect()
     assert [tuple(r) for r in rows] == [(17, -5, True), (None, -5, False), (None, None, None),
                                          (None, None, None), (None, None, None)]
+
+
+def test_text_forms_keep_null(spark):
+    from inkflow.functions import day_key
+
+    df = spark.createDataFrame([(None,)], "e bigint")
+    local = epoch_to_wall_clock("e")
+    row = df.select(wall_clock_text(local).alias("a"), key_text(local).alias("b"), day_key(local).alias("c")).first()
+    assert tuple(row) == (None, None, None)

@@ -24,7 +24,7 @@ from inkflow.operators.hits import (
 from inkflow.operators.members import exportable_emails, flag_exportable
 from inkflow.operators.merge import KeyViolation, new_rows
 from inkflow.plans.inputs import Inputs
-from inkflow.session import LOOKBACK_SECONDS, PACIFIC
+from inkflow.session import LOOKBACK_SECONDS, PACIFIC, materialize
 from inkflow.sources.blobs import attach_blobs, write_blobs
 from inkflow.sources.manifest import write_manifest
 from inkflow.sources.pages import member_records
@@ -145,12 +145,12 @@ def contract_export(inputs: Inputs, run_date: str, store_root: str | None = None
     if store_root is None or manifest_root is None:
         return ready.drop("content", "bytes", "md5", "error")
     spark = inputs.spark
-    with_bytes = with_bytes.checkpoint()
+    with_bytes = materialize(with_bytes)
     if shared_keys(with_bytes).limit(1).count():
         raise KeyViolation(f"run {run_date}: two documents share one object key; nothing stored")
     ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    outcome = write_blobs(ready, store_root).checkpoint()
+    outcome = materialize(write_blobs(ready, store_root))
     if report_root:
         skipped = with_bytes.join(ready.select("id"), "id", "left_anti").select(
             "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),

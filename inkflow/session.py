@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACIFIC = "America/Los_Angeles"
 LOOKBACK_SECONDS = 7 * 24 * 3600
@@ -45,3 +45,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(tables: str, name: str) -> str:
     """Location of a named input table under a folder of parquet tables."""
     return os.path.join(tables, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes the plan a single
+    time (a checkpoint of an unpersisted plan computes it twice), which matters
+    when the plan has side effects such as storing blobs.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,7 +13,8 @@ from inkflow.sources.csv import read_users_csv
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    rows = [tuple(r) for r in df.select(*cols).collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_member_extract_reads_back_as_the_staged_rows(spark, tables, scratch):

@@ -25,7 +25,7 @@ from inkflow.operators.members import exportable_emails, flag_exportable
 from inkflow.operators.merge import KeyViolation, new_rows
 from inkflow.plans.inputs import Inputs
 from inkflow.session import LOOKBACK_SECONDS, PACIFIC, materialize
-from inkflow.sources.blobs import attach_blobs, write_blobs
+from inkflow.sources.blobs import attach_blobs, store_blobs
 from inkflow.sources.manifest import write_manifest
 from inkflow.sources.pages import member_records
 
@@ -122,6 +122,12 @@ def archivable(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     return with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
 
 
+def with_content(docs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """(id, s3_id, content) for documents whose bytes are to be stored."""
+    content = blobs.select(F.col("doc_id").alias("id"), "content")
+    return docs.select("id", "s3_id").join(content, "id")
+
+
 def shared_keys(rows: DataFrame) -> DataFrame:
     """Non-null object keys that two or more distinct documents would overwrite."""
     return (rows.where(F.col("s3_id").isNotNull()).groupBy("s3_id")
@@ -144,21 +150,20 @@ def contract_export(inputs: Inputs, run_date: str, store_root: str | None = None
     ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
     if store_root is None or manifest_root is None:
         return ready.drop("content", "bytes", "md5", "error")
-    spark = inputs.spark
-    with_bytes = materialize(with_bytes)
-    if shared_keys(with_bytes).limit(1).count():
+    # Materialise the run's metadata only; document bytes are read once, by the archive pass.
+    meta = materialize(with_bytes.drop("content"), "export-selection")
+    if shared_keys(meta).limit(1).count():
         raise KeyViolation(f"run {run_date}: two documents share one object key; nothing stored")
-    ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    outcome = materialize(write_blobs(ready, store_root))
+    ready = meta.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
+    outcome = store_blobs(with_content(ready, inputs.blobs), store_root)
     if report_root:
-        skipped = with_bytes.join(ready.select("id"), "id", "left_anti").select(
+        skipped = meta.join(ready.select("id"), "id", "left_anti").select(
             "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),
             F.when(F.col("s3_id").isNull(), F.lit("null key")).otherwise(F.col("error")).alias("error"))
         (outcome.unionByName(skipped).write.mode("overwrite")
          .parquet(f"{report_root.rstrip('/')}/dataloader={run_date}"))
     stored = outcome.where(F.col("error").isNull()).select("id")
-    manifest = ready.join(stored, "id", "left_semi").drop("content", "bytes", "md5", "error")
+    manifest = ready.join(stored, "id", "left_semi").drop("bytes", "md5", "error")
     write_manifest(manifest, manifest_root, run_date)
     return manifest
 

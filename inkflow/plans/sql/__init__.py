@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, one file per query.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return, one file per query.
 
 Each file reads the input tables as views named after them and applies the
 same run-parameter defaults as the Spark job (the latest date of the table).
@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL stating what query ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

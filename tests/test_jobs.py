@@ -1,4 +1,4 @@
-"""Jobs over the given tables: laws the contracts state and writes they must make."""
+"""Jobs over the given tables: the laws they keep and the writes they make."""
 
 import datetime as dt
 

@@ -110,16 +110,23 @@ def export_selection(inputs: Inputs, run_date: str, lookback: int = LOOKBACK_SEC
     return export_candidates(inputs.search_hits, owners, run_date, lookback)
 
 
+def has_key(owner: str = "owner", updated: str = "updated", name: str = "document_name"):
+    """Whether a document gets an object key; tested on the key's inputs so filters on it
+    never re-evaluate the key (and its Python file-name step)."""
+    return F.col(owner).isNotNull() & F.col(updated).isNotNull() & F.col(name).isNotNull()
+
+
 def manifest_rows(candidates: DataFrame, run_date: str, tz: str = PACIFIC) -> DataFrame:
-    """Candidates (bigint ``updated``) as manifest rows of ``run_date``."""
+    """Candidates (bigint ``updated``) as manifest rows of ``run_date``, with ``keyed``."""
     typed = candidates.withColumn("created", digits_epoch("created"))
-    return typed.select(*manifest_columns(tz), F.lit(run_date).alias("dataloader"))
+    return typed.select(*manifest_columns(tz), F.lit(run_date).alias("dataloader"),
+                        has_key().alias("keyed"))
 
 
 def archivable(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     """Manifest rows with a usable download and a key, with the bytes attached."""
     with_bytes = attach_blobs(rows, blobs)
-    return with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
+    return with_bytes.where(F.col("error").isNull() & F.col("keyed")).drop("keyed")
 
 
 def with_content(docs: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -147,11 +154,11 @@ def contract_export(inputs: Inputs, run_date: str, store_root: str | None = None
     """
     rows = manifest_rows(export_selection(inputs, run_date), run_date)
     with_bytes = attach_blobs(rows, inputs.blobs)
-    ready = with_bytes.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
     if store_root is None or manifest_root is None:
-        return ready.drop("content", "bytes", "md5", "error")
+        ready = with_bytes.where(F.col("error").isNull() & F.col("keyed"))
+        return ready.drop("content", "bytes", "md5", "error", "keyed")
     # Materialise the run's metadata only; document bytes are read once, by the archive pass.
-    meta = materialize(with_bytes.drop("content"), "export-selection")
+    meta = materialize(with_bytes.drop("content", "keyed"), "export-selection")
     if shared_keys(meta).limit(1).count():
         raise KeyViolation(f"run {run_date}: two documents share one object key; nothing stored")
     ready = meta.where(F.col("error").isNull() & F.col("s3_id").isNotNull())

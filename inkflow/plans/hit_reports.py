@@ -274,24 +274,33 @@ def export_selection_all_runs(spark, tables: str) -> DataFrame:
 
 
 def object_key_collisions(spark, tables: str) -> DataFrame:
-    """Keys two different documents of one run would overwrite in each other."""
-    sel = export_selection_all_runs(spark, tables).where(F.col("s3_id").isNotNull())
-    per_key = sel.select("load_date", "s3_id", "id").distinct().groupBy("load_date", "s3_id").agg(
-        F.count("id").alias("n"))
-    shared = per_key.where(F.col("n") >= 2)
-    ids = (sel.join(shared.select("load_date", "s3_id"), ["load_date", "s3_id"], "left_semi")
-           .groupBy("load_date", "s3_id").agg(F.sort_array(F.collect_set("id")).alias("ids")))
-    return ids.join(shared, ["load_date", "s3_id"]).select("load_date", "s3_id", "ids", "n")
-
-
-def missed_documents(spark, tables: str) -> DataFrame:
-    """Signed documents of exportable owners the runs saw but never selected and never stored."""
+    """Keys two different documents of one run would overwrite in each other.
+
+    One aggregation per (run, key); the key's inputs, not the key, decide
+    whether it exists, so the file-name UDF runs once per row.
+    """
+    c = candidates_all_runs(Inputs(spark, tables)).where(
+        F.col("owner").isNotNull() & F.col("document_name").isNotNull())
+    keyed = c.select("load_date", "id", object_key("owner", "updated", "document_name").alias("s3_id"))
+    per_key = keyed.groupBy("load_date", "s3_id").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    return (per_key.where(F.size("ids") >= 2)
+            .select("load_date", "s3_id", "ids", F.size("ids").cast("bigint").alias("n")))
+
+
+def missed_documents(spark, tables: str, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Signed documents of exportable owners the runs saw but never selected and never stored.
+
+    A seen id is selected when one of its rows lay inside its own run's window,
+    so one aggregation over the seen rows decides it.
+    """
     from inkflow.plans.export import hits_of_exportable_owners_all_runs
 
     inputs = Inputs(spark, tables)
-    seen = filter_signed(hits_of_exportable_owners_all_runs(inputs))
-    selected = candidates_all_runs(inputs).select("id").distinct()
-    per_id = seen.groupBy("id").agg(F.min("requested_owner").alias("requested_owner"),
-                                    F.max(digits_epoch("updated")).alias("updated"))
-    return (per_id.join(selected, "id", "left_anti")
+    seen = filter_signed(hits_of_exportable_owners_all_runs(inputs)).withColumn(
+        "_u", digits_epoch("updated"))
+    selected = in_window(F.col("_u"), midnight_epoch(F.col("load_date")), lookback)
+    per_id = seen.groupBy("id").agg(
+        F.min("requested_owner").alias("requested_owner"), F.max("_u").alias("updated"),
+        F.max(F.coalesce(selected, F.lit(False))).alias("_selected"))
+    return (per_id.where(~F.col("_selected")).drop("_selected")
             .join(inputs.document_dim.select("id"), "id", "left_anti"))

@@ -31,6 +31,8 @@ def _norm(v):
         return int(v) if v == int(v) else float(v)
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):

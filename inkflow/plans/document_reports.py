@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkflow.functions.clock import epoch_to_wall_clock, parse_wall_clock, wall_clock_text, wall_clock_to_epoch
 from inkflow.functions.numbers import digits_epoch
-from inkflow.operators.merge import orphan_references
+from inkflow.operators.merge import new_rows, orphan_references
 from inkflow.operators.ordering import rank_within
 from inkflow.plans.inputs import Inputs
 from inkflow.schemas import MANIFEST_COLUMNS
@@ -33,7 +33,7 @@ def new_documents(spark, tables: str, load_date: str | None = None) -> DataFrame
     inputs = Inputs(spark, tables)
     d = inputs.manifest_date(load_date)
     ids = inputs.manifests.where(F.col("dataloader") == d).select("id").distinct()
-    return ids.join(inputs.document_dim.select("id"), "id", "left_anti")
+    return new_rows(ids, inputs.document_dim)
 
 
 def orphan_documents(spark, tables: str) -> DataFrame:

@@ -26,6 +26,7 @@ from inkflow.operators.hits import (
     semi_join_owners,
     typed_hits,
 )
+from inkflow.operators.merge import new_rows
 from inkflow.operators.ordering import rank_within, take_while
 from inkflow.plans.export import candidates_all_runs, exportable_owners
 from inkflow.plans.inputs import Inputs
@@ -302,5 +303,4 @@ def missed_documents(spark, tables: str, lookback: int = LOOKBACK_SECONDS) -> Da
     per_id = seen.groupBy("id").agg(
         F.min("requested_owner").alias("requested_owner"), F.max("_u").alias("updated"),
         F.max(F.coalesce(selected, F.lit(False))).alias("_selected"))
-    return (per_id.where(~F.col("_selected")).drop("_selected")
-            .join(inputs.document_dim.select("id"), "id", "left_anti"))
+    return new_rows(per_id.where(~F.col("_selected")).drop("_selected"), inputs.document_dim)

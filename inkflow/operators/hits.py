@@ -51,7 +51,7 @@ TIEBREAK_COLUMNS = ["user_id", "owner", "document_name", "original_filename", "c
                     "requested_owner"]
 
 
-def _latest_key(updated: Column) -> Column:
+def latest_order(updated: Column) -> Column:
     # min_by key: greatest updated first (unparseable lowest), then latest fetch,
     # then smallest load_date, page, pos; the remaining columns, non-null values
     # first, break ties between rows that differ only there.
@@ -74,7 +74,7 @@ def latest_per_document(hits: DataFrame, key: str = "id") -> DataFrame:
     updated = digits_epoch("updated")
     cols = [c for c in hits.columns if c != key]
     row = F.struct(*[F.col(c) for c in cols], updated.alias("_updated"))
-    picked = hits.groupBy(key).agg(F.min_by(row, _latest_key(updated)).alias("r"))
+    picked = hits.groupBy(key).agg(F.min_by(row, latest_order(updated)).alias("r"))
     out = picked.select(key, *[F.col("r")[c].alias(c) for c in cols], F.col("r._updated").alias("_updated"))
     return out.withColumn("updated", F.col("_updated")).drop("_updated")
 

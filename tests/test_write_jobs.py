@@ -76,3 +76,17 @@ def test_jdbc_round_trip_returns_the_staged_rows(spark, tables):
     got = users.jdbc_round_trip(spark, folder)
     want = users.user_staging_load(spark, folder)
     assert _rows(got, USER_COLUMNS) == _rows(want, USER_COLUMNS)
+
+
+def test_staging_from_a_csv_file_equals_staging_from_the_table(spark, tables, scratch):
+    from inkflow.schemas import USER_CSV_COLUMNS
+    from inkflow.sources.csv import write_users_csv
+
+    folder = tables("sf0.01")
+    inputs = Inputs(spark, folder)
+    d = inputs.csv_date(None)
+    path = os.path.join(scratch, "csv")
+    write_users_csv(inputs.user_csv.where(F.col("dataloader") == d).select(*USER_CSV_COLUMNS), path)
+    got = users.stage_csv_snapshot(spark, path, staging=os.path.join(scratch, "staging"))
+    want = users.user_staging_load(spark, folder, d)
+    assert _rows(got, USER_COLUMNS) == _rows(want, USER_COLUMNS)

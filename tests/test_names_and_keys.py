@@ -65,3 +65,33 @@ def test_ambiguous_and_gap_readings(spark):
            for c in ("created", "updated")}
     assert got == {("a", "created"): "repeated", ("a", "updated"): "gap", ("b", "created"): None,
                    ("b", "updated"): None, ("c", "created"): None, ("c", "updated"): None}
+
+
+def _digits(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    return int(t) if t.isdigit() and t.isascii() else None
+
+
+def _wall(epoch):
+    return dt.datetime.fromtimestamp(epoch, tz=_LA).strftime("%m-%d-%Y %H:%M:%S")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_project_manifest_rows_match_python(spark, tables, scale):
+    from collections import Counter
+
+    folder = tables(scale)
+    got = Counter(tuple(r) for r in hit_reports.project_manifest_rows(spark, folder).collect())
+    hits = spark.read.parquet(f"{folder}/search_hits.parquet")
+    d = max(r["load_date"] for r in hits.select("load_date").distinct().collect())
+    want = Counter()
+    for r in {tuple(x) for x in hits.where(hits.load_date == d).collect()}:
+        row = dict(zip(hits.columns, r))
+        c, u = _digits(row["created"]), _digits(row["updated"])
+        if c is None or u is None:
+            continue
+        want[(row["id"], row["user_id"], row["document_name"], _wall(c), _wall(u), row["original_filename"],
+              key(row["owner"], u, row["document_name"]))] += 1
+    assert got == want

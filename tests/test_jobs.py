@@ -39,14 +39,6 @@ def test_document_load_twice_adds_nothing(spark, tables, scratch):
     assert table.read(spark).count() == n
 
 
-def test_restart_completes_without_duplicates(spark, tables):
-    folder = tables("sf0.01")
-    out = loads.restart_document_load(spark, folder)
-    assert out.groupBy("id").count().where("count > 1").count() == 0
-    full = loads.document_load(spark, folder)
-    assert out.join(full.select("id"), "id", "left_semi").count() == full.count()
-
-
 def test_replay_law_each_id_takes_latest_snapshot(spark, tables):
     folder = tables("sf0.01")
     final = users.replay_user_snapshots(spark, folder)

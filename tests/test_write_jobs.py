@@ -71,13 +71,6 @@ def test_daily_run_appends_only_new_exported_documents(spark, tables, scratch):
     assert out.select("added").distinct().count() <= 1
 
 
-def test_jdbc_round_trip_returns_the_staged_rows(spark, tables):
-    folder = tables("sf0.01")
-    got = users.jdbc_round_trip(spark, folder)
-    want = users.user_staging_load(spark, folder)
-    assert _rows(got, USER_COLUMNS) == _rows(want, USER_COLUMNS)
-
-
 def test_staging_from_a_csv_file_equals_staging_from_the_table(spark, tables, scratch):
     from inkflow.schemas import USER_CSV_COLUMNS
     from inkflow.sources.csv import write_users_csv

@@ -104,3 +104,33 @@ def test_blob_keys_must_stay_under_the_root(spark, scratch):
     write_blobs(again, scratch).collect()
     with open(os.path.join(scratch, "contracts/o/t/a.pdf"), "rb") as f:
         assert f.read() == b"%PDF-2"
+
+
+def test_key_range_predicates_cover_every_key_once():
+    import re
+
+    from inkflow.sources.jdbc import key_range_predicates
+
+    def holds(pred, key):
+        # Evaluate the generated WHERE clause for one key, as SQL would compare text.
+        for part in pred.split(" OR "):
+            conds = part.split(" AND ")
+            ok = True
+            for c in conds:
+                if c == "1 = 1":
+                    continue
+                if c.endswith("IS NULL"):
+                    ok = ok and key is None
+                    continue
+                op, bound = re.match(r"id (<|>=) '(.)'", c).groups()
+                ok = ok and key is not None and (key < bound if op == "<" else key >= bound)
+            if ok:
+                return True
+        return False
+
+    keys = [None, "", "0", "00ff", "7a", "8", "f", "ff", "zz", "A1", "é"]
+    for parts in (1, 2, 3, 4, 7, 16):
+        preds = key_range_predicates("id", parts)
+        assert len(preds) == parts
+        for k in keys:
+            assert sum(holds(p, k) for p in preds) == 1, (parts, k, preds)

@@ -77,20 +77,22 @@ def exportable_by_snapshot(inputs: Inputs) -> DataFrame:
     return flagged.where(F.col("toexport") & F.col("email").isNotNull()).select("snapshot", "email")
 
 
-def hits_of_exportable_owners_all_runs(inputs: Inputs) -> DataFrame:
-    """Every run's hits whose requested owner was exportable for that run."""
+def hits_of_exportable_owners_all_runs(inputs: Inputs, dates: list[str] | None = None) -> DataFrame:
+    """Every run's hits (or those of ``dates``) whose requested owner was exportable for that run."""
+    hits = inputs.search_hits if dates is None else inputs.search_hits.where(F.col("load_date").isin(dates))
     snap = snapshot_of(F.col("load_date"), snapshot_dates(inputs))
     owners = exportable_by_snapshot(inputs).withColumnRenamed("email", "requested_owner")
-    return (inputs.search_hits.withColumn("snapshot", snap)
+    return (hits.withColumn("snapshot", snap)
             .join(owners, ["snapshot", "requested_owner"], "left_semi").drop("snapshot"))
 
 
-def candidates_all_runs(inputs: Inputs, lookback: int = LOOKBACK_SECONDS, tz: str = PACIFIC) -> DataFrame:
-    """:func:`export_candidates` for every run date at once, keyed by (load_date, id).
+def candidates_all_runs(inputs: Inputs, lookback: int = LOOKBACK_SECONDS, tz: str = PACIFIC,
+                        dates: list[str] | None = None) -> DataFrame:
+    """:func:`export_candidates` for every run date (or those of ``dates``) at once, keyed by (load_date, id).
 
     Each run's window ends at its own Pacific midnight.
     """
-    picked = (filter_signed(hits_of_exportable_owners_all_runs(inputs))
+    picked = (filter_signed(hits_of_exportable_owners_all_runs(inputs, dates))
               .where(in_window(digits_epoch("updated"), midnight_epoch(F.col("load_date"), tz),
                                lookback)))
     keyed = picked.withColumn("_run_id", F.concat_ws("|", "load_date", "id"))

@@ -1,6 +1,5 @@
 """Jobs over the given tables: the laws they keep and the writes they make."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from inkflow.operators.members import flag_exportable, flatten_members
 from inkflow.schemas import USER_CSV, USER_CSV_COLUMNS

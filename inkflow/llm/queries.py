@@ -2,13 +2,57 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkflow.llm.jaccard_join import jaccard_classes
-from inkflow.session import table_path
+from inkflow.llm.language_id import identify_languages
+from inkflow.llm.mixing import mix_sources
+from inkflow.llm.sharding import shard_documents
+from inkflow.llm.token_files import read_token_files, write_token_files
+from inkflow.session import scratch_path, table_path
+
+#: The vocabulary of the token files and the id that ends a document in them.
+VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with the class of texts that share nine tenths of their three-word shingles."""
     documents = spark.read.parquet(table_path(tables, "documents"))
     return jaccard_classes(documents, percent=90, width=3)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of the labelled ones."""
+    documents = spark.read.parquet(table_path(tables, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    predicted = identify_languages(documents, allowed=~held_out)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes."""
+    placed = shard_documents(spark.read.parquet(table_path(tables, "documents")))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix with the default source weights takes."""
+    mixed = mix_sources(spark.read.parquet(table_path(tables, "documents")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def vocabulary_text(folder: str | None = None) -> str:
+    """The tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place and checksum in token files, read back from them."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(spark.read.parquet(table_path(tables, "documents")), path, vocabulary_text(), END_ID)
+    return read_token_files(spark, path)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkflow.llm.fingerprints import edited_fingerprints
 from inkflow.llm.jaccard_join import jaccard_classes
 from inkflow.llm.language_id import identify_languages
 from inkflow.llm.mixing import mix_sources
@@ -56,3 +57,8 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_token_files(spark.read.parquet(table_path(tables, "documents")), path, vocabulary_text(), END_ID)
     return read_token_files(spark, path)
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The piecewise hash of every document and how it stands an edit of half the text."""
+    return edited_fingerprints(spark.read.parquet(table_path(tables, "documents")))

@@ -9,8 +9,11 @@ block can be decoded without the rest.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +30,34 @@ BLOCK_IDS = 1 << 21
 PASSES, PAIRS_PER_PASS, LEAST_COUNT = 6, 8192, 24
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, first_symbol long, "
                 "rules binary, lengths binary, ids binary")
 
 
-class WordIds(dict):
+class WordIds:
     """The ids of words as little-endian 32-bit bytes, encoded when first asked for."""
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text. The vocabulary drops white space, so the ids of its words follow each other."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. The vocabulary drops white space, so the ids of its words follow each other."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set(chain.from_iterable(split))
+        new = list(words.difference(self.known))
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(words)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,9 +165,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
         for batch in batches:
             for part in text_slices(batch):
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                encoded = words.encode([text or "" for text in part.column("text").to_pylist()])
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
                     doc_ids.append(doc_id)
-                    parts.append(words.encode(text or "") + end)
+                    parts.append(ids + end)
                     size += len(parts[-1]) // 4
                     if size >= BLOCK_IDS:
                         yield packed()

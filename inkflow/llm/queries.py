@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkflow.llm.decontamination import benchmark_passages
 from inkflow.llm.fingerprints import edited_fingerprints
 from inkflow.llm.jaccard_join import jaccard_classes
 from inkflow.llm.language_id import identify_languages
 from inkflow.llm.mixing import mix_sources
 from inkflow.llm.sharding import shard_documents
 from inkflow.llm.token_files import read_token_files, write_token_files
+from inkflow.llm.toxicity import score_toxicity
 from inkflow.session import scratch_path, table_path
 
 #: The vocabulary of the token files and the id that ends a document in them.
@@ -62,3 +64,17 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """The piecewise hash of every document and how it stands an edit of half the text."""
     return edited_fingerprints(spark.read.parquet(table_path(tables, "documents")))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents, labels = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "labels"))
+    scored = score_toxicity(documents, labels, allowed=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of a benchmark item that a document holds."""
+    documents, benchmark = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "benchmark"))
+    return benchmark_passages(documents, benchmark)

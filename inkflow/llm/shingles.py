@@ -36,8 +36,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of the batch, in order, and the number of words before each text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, head: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the batch, in order, and the number of words before each text.
+
+    A-Z count as lower case. With ``head``, only that many first bytes of a word count.
+    """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     solid = ~SPACES[data]
@@ -53,9 +56,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     place[: starts[0]] = 0
     place[starts[0] :] -= np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()) + 1, _BASE, dtype=np.uint64))
-    values = (_BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES)[data]
+    values = _BYTE_VALUES[_LOWER][data]
     values *= powers[place]
     values[~solid] = 0
+    if head:
+        values[place >= head] = 0
     return mix(np.add.reduceat(values, starts)), np.searchsorted(starts, offsets)
 
 

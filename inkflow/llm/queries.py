@@ -11,6 +11,7 @@ from inkflow.llm.decontamination import benchmark_passages
 from inkflow.llm.fingerprints import edited_fingerprints
 from inkflow.llm.jaccard_join import jaccard_classes
 from inkflow.llm.language_id import identify_languages
+from inkflow.llm.main_text import extract_main_text
 from inkflow.llm.mixing import mix_sources
 from inkflow.llm.sharding import shard_documents
 from inkflow.llm.token_files import read_token_files, write_token_files
@@ -78,3 +79,9 @@ def leaked_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every passage of a benchmark item that a document holds."""
     documents, benchmark = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "benchmark"))
     return benchmark_passages(documents, benchmark)
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    articles = extract_main_text(spark.read.parquet(table_path(tables, "pages")))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))

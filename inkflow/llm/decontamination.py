@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,26 +125,48 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item may be reported more than once. Null and empty texts hold nothing; items shorter than twelve
     bytes are too common to tell anything and are not searched.
     """
-    context = documents.sparkSession.sparkContext
-    items = benchmark.where(F.octet_length("text") >= GRAM).select(F.col("item_id").cast("long").alias("item_id"), "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // BLOCK_BYTES)
     rows = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = documents.sparkSession.createDataFrame([], _FOUND)
+    for search in _searches(benchmark):
+        found = found.union(rows.mapInArrow(_passages(search), _FOUND))
+    return found
+
+
+def documents_without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no passage of a benchmark item, as ``benchmark_passages`` finds them."""
+    for search in _searches(benchmark):
+        documents = documents.mapInArrow(_clean(search), documents.schema)
+    return documents
+
+
+def _searches(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items in blocks of bounded size, ready to be searched for."""
+    items = benchmark.where(F.octet_length("text") >= GRAM).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if chosen:
-            shared = context.broadcast(_search([(r["item_id"], r["text"]) for r in chosen]))
-            found = found.union(rows.mapInArrow(_passages(shared), _FOUND))
-    return found
+            yield benchmark.sparkSession.sparkContext.broadcast(_search([(r["item_id"], r["text"]) for r in chosen]))
+
+
+def _clean(search: Broadcast) -> object:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                data, offsets = text_bytes(part.column("text"))
+                clean = np.ones(len(part), dtype=bool)
+                clean[[row for row, *_ in _find(search.value, _folded(data), offsets)]] = False
+                yield part.filter(pa.array(clean))
+
+    return run
 
 
-def _passages(shared) -> object:
+def _passages(search: Broadcast) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 data, offsets = text_bytes(part.column("text"))
-                found = list(_find(shared.value, _folded(data), offsets))
+                found = list(_find(search.value, _folded(data), offsets))
                 if found:
                     rows, *columns = zip(*found)
                     yield pa.record_batch([part.column("doc_id").take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in columns)],

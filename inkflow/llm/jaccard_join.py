@@ -249,3 +249,13 @@ def jaccard_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
         "doc_id", "n_shingles",
         F.when(known, F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """One document of each class of near duplicates, the one with the smallest doc_id; see ``jaccard_classes``.
+
+    Equal rows stay once. Documents without a doc_id belong to no class and stay.
+    """
+    classes = jaccard_classes(documents, percent, width)
+    kept = classes.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])

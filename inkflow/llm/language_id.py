@@ -115,31 +115,54 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        # Three-byte and four-byte subwords share one table, a column per language.
-        columns = np.ascontiguousarray(model.scores.T)
         for batch in batches:
             for part in text_slices(batch):
-                data, offsets = text_bytes(part.column("text"))
-                three, four = subword_cells(data)
-                lengths = np.diff(offsets)
-                full = lengths > 0
-                sums = np.zeros((len(part), len(columns)))
-                for k, column in enumerate(columns):
-                    if full.any():
-                        sums[full, k] = np.add.reduceat(column[three] + column[four], offsets[:-1][full], dtype=np.float64)
-                chance = _softmax((sums / np.maximum(2 * lengths, 1)[:, None] + model.bias) / model.temperature)
-                best = chance.argmax(axis=1)
-                letters = np.asarray(part.column("letters"))
-                score = np.where(letters, chance[np.arange(len(part)), best], 0.0)
-                names = [model.languages[k] if known else UNKNOWN for k, known in zip(best, letters)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score),
-                                       pa.array(score < model.least)], names=["doc_id", "lang_pred", "score", "rejected"])
-
-    rows = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+                names, score, rejected = _score(part, shared.value)
+                yield pa.record_batch([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
+                                      names=["doc_id", "lang_pred", "score", "rejected"])
+
+    rows = documents.select("doc_id", "text", _has_letter().alias("has_letter"))
     return rows.mapInArrow(run, f"doc_id {dict(documents.dtypes)['doc_id']}, lang_pred string, score double, rejected boolean")
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def _score(part: pa.RecordBatch, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Predicted language, calibrated probability and rejection of each text of a batch."""
+    data, offsets = text_bytes(part.column("text"))
+    three, four = subword_cells(data)
+    lengths = np.diff(offsets)
+    full = lengths > 0
+    sums = np.zeros((len(part), len(model.languages)))
+    for k, column in enumerate(np.ascontiguousarray(model.scores.T)):
+        if full.any():
+            sums[full, k] = np.add.reduceat(column[three] + column[four], offsets[:-1][full], dtype=np.float64)
+    chance = _softmax((sums / np.maximum(2 * lengths, 1)[:, None] + model.bias) / model.temperature)
+    best = chance.argmax(axis=1)
+    letters = np.array(part.column("has_letter").to_pylist(), dtype=bool)
+    score = np.where(letters, chance[np.arange(len(part)), best], 0.0)
+    return [model.languages[k] if known else UNKNOWN for k, known in zip(best, letters)], score, score < model.least
+
+
+def documents_in_known_languages(documents: DataFrame, most: int = 1000) -> DataFrame:
+    """The rows of ``documents`` whose language is told with enough certainty, learned from their lang column.
+
+    Null texts, texts without a letter and texts that no learned language explains are left out. Without
+    any labelled text nothing can be told, and all texts with a letter stay.
+    """
+    texts, labels = labelled_sample(documents, F.lit(True), most)
+    shared = documents.sparkSession.sparkContext.broadcast(fit(texts or ["?"], labels or [UNKNOWN]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.filter(pa.array(~_score(part, shared.value)[2])).drop_columns(["has_letter"])
+
+    return documents.withColumn("has_letter", _has_letter()).mapInArrow(run, documents.schema)
+
+
 def identify_languages(documents: DataFrame, allowed: Column, most: int = 1000) -> DataFrame:
     """Learn from the lang column of the ``allowed`` rows and predict every row; see ``predict_languages``.
 

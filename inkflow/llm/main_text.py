@@ -97,7 +97,7 @@ def parse(page: str) -> Node:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
             inside = parent.main or tag in MAIN_TAGS or "articlebody" in attributes.lower()
             aside = parent.aside or (tag in ASIDE_TAGS and not (tag == "header" and parent.main)) or bool(
-                ASIDE_WORDS.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
+                (ASIDE_WORDS - {"header"} if parent.main else ASIDE_WORDS).intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
             node = Node(f"{tag} {names}".strip(), aside, inside)
             # Siblings of one kind in a row are one slot, however many there are.
             if parent.kids and parent.kids[-1].label == node.label:

@@ -13,6 +13,7 @@ from inkflow.llm.jaccard_join import jaccard_classes
 from inkflow.llm.language_id import identify_languages
 from inkflow.llm.main_text import extract_main_text
 from inkflow.llm.mixing import mix_sources
+from inkflow.llm.repeated_passages import repeated_passages
 from inkflow.llm.sharding import shard_documents
 from inkflow.llm.token_files import read_token_files, write_token_files
 from inkflow.llm.toxicity import score_toxicity
@@ -85,3 +86,8 @@ def page_articles(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     articles = extract_main_text(spark.read.parquet(table_path(tables, "pages")))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return repeated_passages(spark.read.parquet(table_path(tables, "documents")))

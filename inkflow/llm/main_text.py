@@ -191,7 +191,7 @@ def main_text(page: str, template: list | None = None) -> str:
 
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One merged tree per host for the pages of a task."""
+    """One merged tree per host for the pages of a task; pages with the same longest text count as copies of one."""
     hosts: dict[str, list] = {}
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):

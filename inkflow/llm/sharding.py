@@ -54,13 +54,13 @@ def shard_documents(documents: DataFrame, shards: int = 24, overhead: int = 8) -
     """Per row of ``documents``: doc_id, size, text_crc32, shard and slot.
 
     ``size`` is the UTF-8 length of the text and ``overhead`` bytes. Shards have nearly equal sums of
-    sizes; equal texts lie in one shard (null texts too), so a text with very many copies can make its
+    sizes; equal texts lie in one shard (null counts as empty), so a text with very many copies can make its
     shard larger. ``slot`` numbers the rows of a shard without gaps from 0.
     """
-    text = F.col("text").cast("string")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + overhead).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        "doc_id", (F.octet_length(text) + overhead).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.shiftrightunsigned(F.xxhash64(text), 64 - GROUP_BITS).cast("int").alias("group"))
     sizes = np.zeros(1 << GROUP_BITS, dtype=np.int64)
     for row in rows.groupBy("group").agg(F.sum("size").alias("size")).collect():

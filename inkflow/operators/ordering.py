@@ -4,7 +4,8 @@ Window functions partitioned by a group put the whole group into one task.  A
 shared mailbox can own a large share of all documents, so ranking here uses a
 range partitioning over (group, order): a hot group is spread over many
 partitions, each partition is numbered locally, and per-(group, partition)
-counts turn local numbers into positions.
+counts turn local numbers into positions.  The numbered rows are stored once, as
+a second run of the range partitioning may cut elsewhere.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkflow.session import materialize
+
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
@@ -23,9 +26,9 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g) for g in group] + list(order)
-    ranged = (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+                         .withColumn("_mid", F.monotonically_increasing_id())
+                         .withColumn("_pid", F.spark_partition_id()), "ranked")
     blocks = ranged.groupBy(*group, "_pid").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

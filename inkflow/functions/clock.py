@@ -25,14 +25,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_calendar(c: Column | str) -> Column:
+    """Epochs that name a time from the second day of year 1 to the day before the last of year 9999."""
+    epoch = _col(c)
+    return F.when(epoch.between(-62135510400, 253402214400), epoch)
+
+
 def epoch_to_utc(c: Column | str) -> Column:
-    """Epoch seconds as an instant (``timestamp``)."""
-    return F.timestamp_seconds(_col(c))
+    """Epoch seconds as an instant (``timestamp``); null outside the years 1 to 9999."""
+    return F.timestamp_seconds(_in_calendar(c))
 
 
 def epoch_to_wall_clock(c: Column | str, tz: str = PACIFIC) -> Column:
-    """Epoch seconds as the wall-clock reading in ``tz``, following daylight saving."""
-    utc_reading = F.timestamp_add("SECOND", _col(c), _epoch_ntz())
+    """Epoch seconds as the wall-clock reading in ``tz``, following daylight saving; null outside the years 1 to 9999."""
+    utc_reading = F.timestamp_add("SECOND", _in_calendar(c), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_reading)
 
 
@@ -82,7 +88,7 @@ def parse_wall_clock(c: Column | str) -> Column:
         F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"),
         F.substring(t, 4, 2), F.lit(" "), F.substring(t, 12, 8),
     )
-    fits = t.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    fits = t.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z")
     return F.when(fits, iso.try_cast("timestamp_ntz"))
 
 
@@ -91,7 +97,7 @@ def midnight_epoch(date_text: Column | str, tz: str = PACIFIC) -> Column:
     t = _col(date_text)
     iso = F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2), F.lit("-"),
                    F.substring(t, 7, 2), F.lit(" 00:00:00"))
-    local = F.when(t.rlike("^[0-9]{8}$"), iso.try_cast("timestamp_ntz"))
+    local = F.when(t.rlike("^[0-9]{8}\\z"), iso.try_cast("timestamp_ntz"))
     utc_reading = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
     return F.timestamp_diff("SECOND", _epoch_ntz(), utc_reading)
 

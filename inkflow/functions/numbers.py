@@ -16,13 +16,13 @@ def digits_epoch(c: Column | str) -> Column:
     Values too large for a bigint are null rather than an error.
     """
     t = _trim_spaces(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike("^[0-9]+\\z"), t.try_cast("bigint"))
 
 
 def signed_integer(c: Column | str) -> Column:
     """A bigint from text that is an optional minus and digits after trimming spaces."""
     t = _trim_spaces(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike("^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike("^-?[0-9]+\\z"), t.try_cast("bigint"))
 
 
 def text_flag(c: Column | str) -> Column:

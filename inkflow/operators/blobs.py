@@ -9,12 +9,12 @@ _TAIL = 1024
 
 
 def _ends_with_eof(content: Column) -> Column:
-    # Look at the last kilobyte; fall back to the whole body only when that
-    # tail is nothing but trailing white space.
+    # Look at the last kilobyte; fall back to the whole body only when trailing
+    # white space leaves too little of it to hold the marker.
     tail = F.decode(F.substring(content, -_TAIL, _TAIL), "ISO-8859-1")
     tail_trimmed = F.regexp_replace(tail, "[ \r\n]+$", "")
     whole_trimmed = F.regexp_replace(F.decode(content, "ISO-8859-1"), "[ \r\n]+$", "")
-    return F.when(tail_trimmed == "", whole_trimmed.endswith("%%EOF")).otherwise(
+    return F.when(F.length(tail_trimmed) < 5, whole_trimmed.endswith("%%EOF")).otherwise(
         tail_trimmed.endswith("%%EOF"))
 
 

@@ -41,24 +41,10 @@ def upsert(target: DataFrame, staged: DataFrame, key: str = "id") -> DataFrame:
     return kept.unionByName(staged.select(*target.columns))
 
 
-# Largest number of distinct batch keys broadcast to prune the target before an anti-join.
-PREFILTER_KEYS = 1_000_000
-
-
-def new_rows(batch: DataFrame, target: DataFrame, key: str = "id",
-             prefilter_limit: int | None = PREFILTER_KEYS) -> DataFrame:
+def new_rows(batch: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     """Batch rows whose key the target lacks; existing rows are never updated.
 
-    A daily batch is small and the target grows without bound, and a plain
-    anti-join shuffles every target key.  When the batch has at most
-    ``prefilter_limit`` distinct keys (counted first: one small job), those keys
-    are broadcast to pick the matching target keys map-side, and the anti-join
-    runs against that subset, itself no larger than the batch.  Above the limit,
-    or with ``prefilter_limit=None``, the plain shuffle anti-join is used.
+    The target grows without bound, so its keys are first reduced to those that the batch has.
     """
-    if prefilter_limit is not None:
-        keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-        if keys.count() <= prefilter_limit:
-            present = target.select(key).join(F.broadcast(keys), key, "left_semi")
-            return batch.join(F.broadcast(present), key, "left_anti")
-    return batch.join(target.select(key), key, "left_anti")
+    present = target.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    return batch.join(present, key, "left_anti")

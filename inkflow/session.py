@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach.  Only a
-    local-mode session without the setting gets a private temporary folder.
+    The setting must name storage that every executor can reach.  Without it, a
+    folder in the warehouse is used, which all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -29,9 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="inkflow-checkpoint-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/inkflow-checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def key_range_predicates(column: str, parts: int) -> list[str]:
     """WHERE clauses that split a text key into ``parts`` disjoint ranges covering every value.
 
-    Cut points are hex digits, which spreads 40-character hex ids evenly; any
+    Cut points are four hex digits, which spreads 40-character hex ids evenly; any
     other text still falls into exactly one range, and nulls go to the first.
     """
-    digits = "0123456789abcdef"
-    parts = max(1, min(parts, 16))
-    cuts = [digits[(i * 16) // parts] for i in range(1, parts)]
+    if not 1 <= parts <= 1 << 16:
+        raise ValueError(f"parts must be from 1 to {1 << 16}, not {parts}")
+    cuts = [f"{(i << 16) // parts:04x}" for i in range(1, parts)]
     if not cuts:
         return ["1 = 1"]
     preds = [f"{column} < '{cuts[0]}' OR {column} IS NULL"]

@@ -121,7 +121,7 @@ def test_key_range_predicates_cover_every_key_once():
                 if c.endswith("IS NULL"):
                     ok = ok and key is None
                     continue
-                op, bound = re.match(r"id (<|>=) '(.)'", c).groups()
+                op, bound = re.match(r"id (<|>=) '(.+)'", c).groups()
                 ok = ok and key is not None and (key < bound if op == "<" else key >= bound)
             if ok:
                 return True

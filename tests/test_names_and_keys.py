@@ -1,56 +1,43 @@
-"""Safe names and object keys of every real name, against a plain Python version of the rules."""
+"""Safe names and object keys of every real name, against a plain Python version of the layout."""
 
 import datetime as dt
-import unicodedata
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from inkflow.plans import document_reports, hit_reports
 
-_REPLACED = '<>:"/\\|?*. '
-_KEPT = set("-_.() abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 _LA = ZoneInfo("America/Los_Angeles")
 
 
-def safe_name(name):
-    if name is None:
-        return None
-    for ch in _REPLACED:
-        name = name.replace(ch, "_")
-    ascii_only = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()
-    return "".join(c for c in ascii_only[:61] if c in _KEPT)
+def safe_names(spark, folder):
+    """The safe form of every name; its rules are tested on written pairs in test_functions."""
+    return {r["document_name"]: r["safe_name"] for r in hit_reports.sanitize_filenames(spark, folder).collect()}
 
 
-def key(owner, updated, name):
+def key(owner, updated, name, safe):
     if owner is None or updated is None or name is None:
         return None
     local = dt.datetime.fromtimestamp(updated, tz=_LA)
-    return f"contracts/{owner}/{local.strftime('%m-%d-%YT%H-%M-%S')}/{safe_name(name)}.pdf"
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_safe_names_match_python(spark, tables, scale):
-    rows = hit_reports.sanitize_filenames(spark, tables(scale)).collect()
-    assert rows
-    for r in rows:
-        assert r["safe_name"] == safe_name(r["document_name"]), r["document_name"]
+    return f"contracts/{owner}/{local.strftime('%m-%d-%YT%H-%M-%S')}/{safe[name]}.pdf"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_object_keys_match_python(spark, tables, scale):
+    safe = safe_names(spark, tables(scale))
     rows = hit_reports.object_keys(spark, tables(scale)).collect()
     assert rows
     for r in rows:
-        assert r["s3_id"] == key(r["owner"], r["updated"], r["document_name"])
+        assert r["s3_id"] == key(r["owner"], r["updated"], r["document_name"], safe)
 
 
 def test_pending_archive_keys_match_python(spark, tables):
     rows = {r["id"]: r for r in hit_reports.latest_hit_per_document(spark, tables("sf0.01")).collect()}
     from inkflow.plans import export
 
+    safe = safe_names(spark, tables("sf0.01"))
     for r in export.pending_archive_job(spark, tables("sf0.01")).collect():
-        assert r["s3_id"] == key(r["owner"], r["updated"], rows[r["id"]]["document_name"])
+        assert r["s3_id"] == key(r["owner"], r["updated"], rows[r["id"]]["document_name"], safe)
 
 
 def test_ambiguous_and_gap_readings(spark):
@@ -84,6 +71,7 @@ def test_project_manifest_rows_match_python(spark, tables, scale):
 
     folder = tables(scale)
     got = Counter(tuple(r) for r in hit_reports.project_manifest_rows(spark, folder).collect())
+    safe = safe_names(spark, folder)
     hits = spark.read.parquet(f"{folder}/search_hits.parquet")
     d = max(r["load_date"] for r in hits.select("load_date").distinct().collect())
     want = Counter()
@@ -93,5 +81,5 @@ def test_project_manifest_rows_match_python(spark, tables, scale):
         if c is None or u is None:
             continue
         want[(row["id"], row["user_id"], row["document_name"], _wall(c), _wall(u), row["original_filename"],
-              key(row["owner"], u, row["document_name"]))] += 1
+              key(row["owner"], u, row["document_name"], safe))] += 1
     assert got == want

@@ -80,3 +80,32 @@ def test_new_rows_never_updates_existing(spark):
     target = spark.createDataFrame([("d1", 1)], "id string, updated int")
     batch = spark.createDataFrame([("d1", 5), ("d2", 2)], "id string, updated int")
     assert [tuple(r) for r in new_rows(batch, target).collect()] == [("d2", 2)]
+
+
+def test_audit_sample_takes_the_right_number_from_every_owner(spark, tables):
+    from collections import Counter
+
+    from inkflow.plans import document_reports
+
+    documents = spark.read.parquet(tables("sf0.1") + "/document_dim.parquet")
+    sizes = {r["owner_id"]: r["count"] for r in documents.groupBy("owner_id").count().collect()}
+    first, second = (document_reports.audit_sample(spark, tables("sf0.1")).collect() for _ in range(2))
+    assert Counter(r["owner_id"] for r in first) == {k: min(n, max(1, int(0.01 * n + 0.5))) for k, n in sizes.items()}
+    assert sorted(r["id"] for r in first) == sorted(r["id"] for r in second)
+
+
+def test_a_pdf_may_end_in_any_amount_of_white_space(spark):
+    from inkflow.operators.blobs import blob_status
+
+    rows = [(n, b"%PDF-1.4 text %%EOF" + b"\n" * n) for n in (0, 1, *range(1018, 1026), 5000)]
+    df = spark.createDataFrame(rows, "n int, content binary")
+    got = {r["n"]: r["s"] for r in df.select("n", blob_status(F.lit(200), F.col("content")).alias("s")).collect()}
+    assert set(got.values()) == {"ok"}, got
+
+
+def test_text_with_a_final_newline_is_no_number_or_time(spark):
+    from inkflow.functions.clock import epoch_to_utc, parse_wall_clock
+    from inkflow.functions.numbers import digits_epoch, signed_integer
+
+    df = spark.createDataFrame([("12\n", "02-20-2024 10:00:00\n", 10**18)], "n string, t string, far long")
+    assert tuple(df.select(digits_epoch("n"), signed_integer("n"), parse_wall_clock("t"), epoch_to_utc("far")).first()) == (None,) * 4

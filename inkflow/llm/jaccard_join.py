@@ -218,11 +218,16 @@ def jaccard_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
     sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"),
                  F.any_value("keys").alias("keys")))
-    postings = sets.select("set_id", F.explode("keys").alias("key"))
+    postings = sets.select("set_id", "size", F.explode("keys").alias("key"))
+    shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    # Similar sets have sizes within a factor: each set enters its own size band and the next.
+    band = F.floor(F.log(F.col("size")) / float(np.log(100 / percent))).cast("int")
+    entries = materialize(
+        postings.join(shared, "key").select("key", "set_id", F.explode(F.array(band, band + 1)).alias("band")), "entries")
     # The smallest id in a list is its hub. Lists with one hub are compared together, so that copies
     # which share many shingles meet once, not once for each of them.
-    lists = postings.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    members = postings.join(lists, "key").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    lists = entries.groupBy("key", "band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+    members = entries.join(lists, ["key", "band"]).groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
     members = materialize(members.join(sets.drop("keys"), "set_id"), "members")
 
     blocks = (members.select(F.explode("hubs").alias("hub"), "size").groupBy("hub")

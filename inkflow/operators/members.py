@@ -74,11 +74,10 @@ def flag_exportable(members: DataFrame, allow_list: DataFrame, column: str = "em
     )
 
 
-def staged_users(records: DataFrame, allow_list: DataFrame, load_date: str) -> DataFrame:
-    """Flattened, flagged rows of one extraction in the sixteen user columns, repeats once."""
-    flat = records.select(*flatten_columns(records)).distinct()
-    flagged = flag_exportable(flat, allow_list)
-    return flagged.withColumn("dataloader", F.lit(load_date)).select(*USER_COLUMNS)
+def staged_users(records: DataFrame, allow_list: DataFrame) -> DataFrame:
+    """Flattened, flagged rows of extractions in the sixteen user columns, repeats once per date."""
+    flagged = flag_exportable(flatten_members(records), allow_list)
+    return flagged.withColumnRenamed("load_date", "dataloader").select(*USER_COLUMNS)
 
 
 def exportable_emails(flagged: DataFrame) -> DataFrame:

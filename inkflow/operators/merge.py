@@ -48,3 +48,29 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     """
     present = target.select(key).join(batch.select(key).distinct(), key, "left_semi")
     return batch.join(present, key, "left_anti")
+
+
+def load_blockers(fresh: DataFrame, known_owners: DataFrame) -> DataFrame:
+    """Ids that block the load of their date, and why: (dataloader, id, reason, details).
+
+    ``fresh`` holds distinct manifest rows that are not stored yet.  An id blocks
+    its date when it is null, when its rows differ (details: the columns that do)
+    or when it names an owner unknown by that date (details: those owners).
+    ``known_owners`` holds (id, since), the first date each user exists.
+    """
+    columns = sorted(c for c in fresh.columns if c not in ("id", "dataloader"))
+    filled = {c: F.count(c) for c in columns}
+    differs = [F.when((F.min(c) != F.max(c)) | ((filled[c] > 0) & (filled[c] < F.count(F.lit(1)))), F.lit(c))
+               for c in columns]
+    different = (fresh.groupBy("dataloader", "id").agg(F.array_compact(F.array(*differs)).alias("details"))
+                 .where(F.col("id").isNull() | (F.size("details") > 0))
+                 .select("dataloader", "id", F.when(F.col("id").isNull(), F.lit("null id"))
+                         .otherwise(F.lit("different rows")).alias("reason"), "details"))
+    named = fresh.where(F.col("owner_id").isNotNull()).select("dataloader", "id", "owner_id")
+    since = (known_owners.select(F.col("id").alias("owner_id"), "since")
+             .join(named.select("owner_id").distinct(), "owner_id", "left_semi"))
+    unknown = (named.join(since, "owner_id", "left")
+               .where(F.col("since").isNull() | (F.col("since") > F.col("dataloader")))
+               .groupBy("dataloader", "id").agg(F.sort_array(F.collect_set("owner_id")).alias("details"))
+               .select("dataloader", "id", F.lit("unknown owner").alias("reason"), "details"))
+    return different.unionByName(unknown)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from inkflow.functions.clock import epoch_to_wall_clock, parse_wall_clock, wall_clock_text, wall_clock_to_epoch
 from inkflow.functions.numbers import digits_epoch
-from inkflow.operators.merge import new_rows, orphan_references
+from inkflow.operators.merge import load_blockers, new_rows, orphan_references
 from inkflow.operators.ordering import rank_within
 from inkflow.plans.inputs import Inputs
+from inkflow.plans.loads import fresh_rows, owners_always_known
 from inkflow.schemas import MANIFEST_COLUMNS
 from inkflow.session import PACIFIC
 
@@ -197,3 +198,9 @@ def stored_orphan_documents(spark, tables: str) -> DataFrame:
     """Stored documents whose non-null owner is in no user row: the target's foreign key, audited."""
     inputs = Inputs(spark, tables)
     return orphan_references(inputs.document_dim, inputs.user_dim, "owner_id").select("id", "owner_id", "updated")
+
+
+def load_violations(spark, tables: str) -> DataFrame:
+    """Per manifest date, each id that blocks its load and why, judged against the tables as they stand."""
+    inputs = Inputs(spark, tables)
+    return load_blockers(fresh_rows(inputs.manifests, inputs.document_dim), owners_always_known(inputs.user_dim))

@@ -24,8 +24,9 @@ from inkflow.operators.hits import (
 from inkflow.operators.members import exportable_emails, flag_exportable
 from inkflow.operators.merge import KeyViolation, new_rows
 from inkflow.plans.inputs import Inputs
+from inkflow.schemas import MANIFEST_COLUMNS
 from inkflow.session import LOOKBACK_SECONDS, PACIFIC, materialize
-from inkflow.sources.blobs import attach_blobs, store_blobs
+from inkflow.sources.blobs import attach_blobs, blob_error, store_blobs
 from inkflow.sources.manifest import write_manifest
 from inkflow.sources.pages import member_records
 
@@ -54,13 +55,10 @@ def export_candidates(hits: DataFrame, owners: DataFrame, run_date: str,
 def snapshot_of(run_date: Column, snapshot_dates: list[str]) -> Column:
     """The latest extraction date at or before ``run_date``, as a column expression.
 
-    ``snapshot_dates`` are the distinct extraction dates (one per calendar day at
-    most), so the lookup is a CASE over dates rather than a join.
+    ``snapshot_dates`` are the distinct extraction dates (one per calendar day at most).
     """
-    expr = F.lit(None).cast("string")
-    for snap in sorted(snapshot_dates):
-        expr = F.when(run_date >= F.lit(snap), F.lit(snap)).otherwise(expr)
-    return expr
+    known = F.array(*[F.lit(d) for d in snapshot_dates]).cast("array<string>")
+    return F.array_max(F.filter(known, lambda snap: snap <= run_date))
 
 
 def snapshot_dates(inputs: Inputs) -> list[str]:
@@ -131,50 +129,84 @@ def archivable(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     return with_bytes.where(F.col("error").isNull() & F.col("keyed")).drop("keyed")
 
 
-def with_content(docs: DataFrame, blobs: DataFrame) -> DataFrame:
-    """(id, s3_id, content) for documents whose bytes are to be stored."""
-    content = blobs.select(F.col("doc_id").alias("id"), "content")
-    return docs.select("id", "s3_id").join(content, "id")
-
-
 def shared_keys(rows: DataFrame) -> DataFrame:
-    """Non-null object keys that two or more distinct documents would overwrite."""
-    return (rows.where(F.col("s3_id").isNotNull()).groupBy("s3_id")
+    """Per run date, non-null object keys that two or more distinct documents would overwrite."""
+    return (rows.where(F.col("s3_id").isNotNull()).groupBy("dataloader", "s3_id")
             .agg(F.sort_array(F.collect_set("id")).alias("ids"))
             .where(F.size("ids") > 1))
 
 
-def contract_export(inputs: Inputs, run_date: str, store_root: str | None = None,
-                    manifest_root: str | None = None, report_root: str | None = None) -> DataFrame:
-    """Select, archive and write one run's manifest; returns the manifest rows.
+def archive_documents(docs: DataFrame, blobs: DataFrame, store_root: str) -> DataFrame:
+    """Store each document's download under its key; one outcome per distinct (id, s3_id).
 
-    With locations given: refuses to store anything when two selected documents
-    share a key, stores each usable blob, records every selected document's
-    outcome (download or upload error) under ``report_root``, leaves failed
-    documents out of the manifest (the next overlapping run retries them) and
-    replaces only ``dataloader=<d>``.
+    Downloads are reduced to the documents' ids before their bytes are used, and
+    read in a single pass that both judges and stores them.
+    """
+    docs = docs.select("id", "s3_id").distinct()
+    error = blob_error(F.col("http_status"), F.col("content"), F.lit(True))
+    found = (blobs.withColumnRenamed("doc_id", "id")
+             .join(docs.where(F.col("s3_id").isNotNull()), "id")
+             .select("id", "s3_id", F.when(error.isNull(), F.col("content")).alias("content"),
+                     error.alias("error")))
+    outcome = store_blobs(found, store_root)
+    rest = docs.join(outcome.select("id", "s3_id"), ["id", "s3_id"], "left_anti").select(
+        "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),
+        F.when(F.col("s3_id").isNull(), F.lit("null key")).otherwise(F.lit("missing")).alias("error"))
+    return outcome.unionByName(rest)
+
+
+def archive_and_list(rows: DataFrame, dates: list[str], blobs: DataFrame, root: str) -> DataFrame:
+    """Archive the selections of some run dates and write their outcomes and manifests.
+
+    ``rows`` are materialised manifest rows.  Runs overlap, so a document chosen
+    on several dates is stored once; where two documents own one key on different
+    dates, the later date's bytes stay, as after one run a day.  Failed documents
+    are left out of the manifest (the next overlapping run retries them).
+    """
+    last = rows.groupBy("s3_id").agg(F.max_by("id", F.struct("dataloader", "id")).alias("id"))
+    replaced = rows.select("id", "s3_id").distinct().join(last, ["id", "s3_id"], "left_anti")
+    overwritten = replaced.where(F.col("s3_id").isNotNull())
+    passes = [overwritten] if overwritten.limit(1).count() else []
+    keyless = rows.where(F.col("s3_id").isNull()).select("id", "s3_id")
+    passes.append(last.where(F.col("s3_id").isNotNull()).select("id", "s3_id").unionByName(keyless))
+    outcome = None
+    for docs in passes:
+        done = archive_documents(docs, blobs, f"{root}/store")
+        outcome = done if outcome is None else outcome.unionByName(done)
+    same = rows["id"].eqNullSafe(outcome["id"]) & rows["s3_id"].eqNullSafe(outcome["s3_id"])
+    judged = materialize(rows.join(outcome, same).select(rows["*"], "stored_bytes", "error"), "export-outcome")
+    for d in dates:
+        day = judged.where(F.col("dataloader") == d)
+        (day.select("id", "s3_id", "stored_bytes", "error").write.mode("overwrite")
+         .parquet(f"{root}/outcomes/dataloader={d}"))
+        write_manifest(day.where(F.col("error").isNull()), f"{root}/manifests", d)
+    return judged.where(F.col("error").isNull()).select(*MANIFEST_COLUMNS, "dataloader")
+
+
+def contract_export(inputs: Inputs, run_date: str, root: str) -> DataFrame:
+    """Select, archive and write one run's manifest under ``root``; returns the manifest rows.
+
+    Refuses to store anything when two selected documents share a key, and
+    replaces only ``manifests/dataloader=<d>``.
     """
-    rows = manifest_rows(export_selection(inputs, run_date), run_date)
-    with_bytes = attach_blobs(rows, inputs.blobs)
-    if store_root is None or manifest_root is None:
-        ready = with_bytes.where(F.col("error").isNull() & F.col("keyed"))
-        return ready.drop("content", "bytes", "md5", "error", "keyed")
-    # Materialise the run's metadata only; document bytes are read once, by the archive pass.
-    meta = materialize(with_bytes.drop("content", "keyed"), "export-selection")
-    if shared_keys(meta).limit(1).count():
+    selected = manifest_rows(export_selection(inputs, run_date), run_date).drop("keyed")
+    rows = materialize(selected, "export-selection")
+    if shared_keys(rows).limit(1).count():
         raise KeyViolation(f"run {run_date}: two documents share one object key; nothing stored")
-    ready = meta.where(F.col("error").isNull() & F.col("s3_id").isNotNull())
-    outcome = store_blobs(with_content(ready, inputs.blobs), store_root)
-    if report_root:
-        skipped = meta.join(ready.select("id"), "id", "left_anti").select(
-            "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),
-            F.when(F.col("s3_id").isNull(), F.lit("null key")).otherwise(F.col("error")).alias("error"))
-        (outcome.unionByName(skipped).write.mode("overwrite")
-         .parquet(f"{report_root.rstrip('/')}/dataloader={run_date}"))
-    stored = outcome.where(F.col("error").isNull()).select("id")
-    manifest = ready.join(stored, "id", "left_semi").drop("bytes", "md5", "error")
-    write_manifest(manifest, manifest_root, run_date)
-    return manifest
+    return archive_and_list(rows, [run_date], inputs.blobs, root)
+
+
+def export_runs(inputs: Inputs, dates: list[str], root: str) -> tuple[DataFrame, set[str]]:
+    """The exports of several run dates at once: their manifest rows, and the dates that were refused.
+
+    A date is refused, and stores nothing, when two of its documents share a key.
+    """
+    chosen = candidates_all_runs(inputs, dates=dates).withColumn("created", digits_epoch("created"))
+    rows = materialize(chosen.select(*manifest_columns(), F.col("load_date").alias("dataloader")),
+                       "export-selection")
+    refused = {r["dataloader"] for r in shared_keys(rows).select("dataloader").distinct().collect()}
+    accepted = [d for d in dates if d not in refused]
+    return archive_and_list(rows.where(F.col("dataloader").isin(accepted)), accepted, inputs.blobs, root), refused
 
 
 # Jobs over a folder of input tables.

@@ -3,7 +3,7 @@ WITH run AS (
   SELECT max(dataloader) AS d FROM manifests
 ), r AS (
   SELECT DISTINCT id, owner_id, document_name, created, updated, original_filename, s3_id
-  FROM manifests WHERE dataloader = (SELECT d FROM run)
+  FROM manifests WHERE dataloader = (SELECT d FROM run) AND id NOT IN (SELECT id FROM document_dim)
 ), blocked AS (
   SELECT (SELECT count(*) FROM (SELECT id FROM r GROUP BY id HAVING count(*) > 1))
        + (SELECT count(*) FROM r WHERE owner_id IS NOT NULL AND owner_id NOT IN (SELECT id FROM user_dim)) > 0 AS b
@@ -16,4 +16,4 @@ SELECT id, owner_id, document_name,
   timezone('America/Los_Angeles', strptime((SELECT d FROM run), '%Y%m%d')) AS added,
   original_filename, s3_id
 FROM r
-WHERE id NOT IN (SELECT id FROM document_dim) AND NOT (SELECT b FROM blocked)
+WHERE NOT (SELECT b FROM blocked)

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["member_pages", "user_csv", "user_dim", "document_dim", "manifests", "search_hits",
-          "blobs", "allow_list"]
+          "blobs", "allow_list", "archive_objects"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

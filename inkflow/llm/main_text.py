@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements and words of class, id or role that mark text beside the article.
-ASIDE_TAGS = frozenset("nav footer header aside form button select dialog menu".split())
+#: Elements and whole words of class, id or role that mark text beside the article.
+ASIDE_TAGS = frozenset("nav footer header aside button select dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promotion related reply replies respond search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
 
+#: Those of the words that mark a thread of comments, where each comment may be an article element of its own.
+THREAD_WORDS = frozenset("comment comments disqus replies reply respond".split())
+
 #: Elements whose content is no text of the page.
 SILENT = "script|style|noscript|template|iframe|svg|textarea|title|object|canvas|math"
 
@@ -35,6 +38,9 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN_TAGS = frozenset(("article", "main"))
 
+#: Elements that hold all of a page, whatever their names.
+WHOLE_TAGS = frozenset(("html", "body"))
+
 #: Text is template if it stands at one node of at least half of a host's pages, of this many different ones.
 LEAST_PAGES = 8
 
@@ -45,17 +51,17 @@ DEEPEST = 40
 REMEMBERED = 16
 
 _TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Node:
-    """An element: its label, whether it stands beside the article, its blocks of text and its child elements."""
+    """An element: its label, whether its kind or names put it beside the article, its blocks of text and its children."""
 
-    __slots__ = ("label", "aside", "main", "texts", "kids")
+    __slots__ = ("label", "aside", "names", "main", "texts", "kids")
 
-    def __init__(self, label: str, aside: bool = False, main: bool = False):
-        self.label, self.aside, self.main = label, aside, main
+    def __init__(self, label: str, aside: bool = False, names: frozenset = frozenset(), main: bool = False):
+        self.label, self.aside, self.names, self.main = label, aside, names, main
         self.texts: list[tuple[int, str]] = []
         self.kids: list[Node] = []
 
@@ -63,7 +69,7 @@ class Node:
 def parse(page: str) -> Node:
     """The tree of block elements; each block of text lies at its element with its place in the page."""
     root = Node("")
-    open_nodes, words, place, at = [("", root)], [], 0, 0
+    open_nodes, words, place, at, articles = [("", root)], [], 0, 0, 0
 
     def end_block() -> None:
         nonlocal place
@@ -91,14 +97,24 @@ def parse(page: str) -> Node:
             if open_nodes[-1][0] == "p" or open_nodes[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 open_nodes.pop()  # these end where the next block begins
             parent = open_nodes[-1][1]
+            values = {k.lower(): a or b or c for k, a, b, c in reversed(_ATTRIBUTES.findall(attributes))} if attributes else {}
+            starts = tag in MAIN_TAGS or "articlebody" in attributes.lower()
+            if starts:
+                # What holds an article is not beside it, whatever its name; only comments after one stay comments.
+                for _, around in open_nodes:
+                    around.names = around.names & THREAD_WORDS if articles else frozenset()
+                articles += 1
             if len(open_nodes) > DEEPEST:
                 open_nodes.append((tag, parent))
                 continue
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-            inside = parent.main or tag in MAIN_TAGS or "articlebody" in attributes.lower()
-            aside = parent.aside or (tag in ASIDE_TAGS and not (tag == "header" and parent.main)) or bool(
-                (ASIDE_WORDS - {"header"} if parent.main else ASIDE_WORDS).intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
-            node = Node(f"{tag} {names}".strip(), aside, inside)
+            names = " ".join(values[k] for k in ("class", "id", "role") if k in values).lower()
+            aside, marks = False, frozenset()
+            if tag not in WHOLE_TAGS:
+                aside = (tag in ASIDE_TAGS and not (tag == "header" and parent.main)
+                         or values.get("hidden", "false").lower() != "false" or bool(_UNSEEN.search(values.get("style", ""))))
+                # A form is one of the words, as some sites wrap the whole page in one.
+                marks = (ASIDE_WORDS - {"header"} if parent.main else ASIDE_WORDS).intersection([*names.split(), *["form"] * (tag == "form")])
+            node = Node(f"{tag} {names}".strip(), aside, marks, parent.main or starts)
             # Siblings of one kind in a row are one slot, however many there are.
             if parent.kids and parent.kids[-1].label == node.label:
                 node = parent.kids[-1]
@@ -176,7 +192,7 @@ def main_text(page: str, template: list | None = None) -> str:
     root, blocks = parse(page), []
 
     def walk(node: Node, known: list | None) -> None:
-        if node.aside:
+        if node.aside or node.names:
             return
         constant = known[1] if known else ()
         blocks.extend((place, node.main, text) for place, text in node.texts

@@ -136,6 +136,18 @@ def test_articles_lose_menus_and_template_text(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article><p>Kept</article>",
+    "<body class=search><div class='with-header overflow-hidden'><p>Kept</div>",
+    "<div class='share'><article aria-hidden=false><p>Kept</article></div><div class=share>Send</div>",
+    "<form id=page><main><p>Kept</main></form><form>Your name</form>",
+    "<main><article><p>Kept</article><ol class=comments><li><article>Nice</article></ol></main>",
+    "<p>Kept<div hidden>Gone</div><div class='box ad'>Gone</div><div style='display: none'>Gone</div>",
+])
+def test_articles_stay_whatever_holds_them(page):
+    assert main_text(page) == "Kept"
+
+
 def test_shards_keep_equal_texts_together(documents, nothing):
     rows = shard_documents(documents, shards=4).collect()
     assert len(rows) == documents.count()

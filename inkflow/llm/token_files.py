@@ -45,7 +45,6 @@ class WordIds:
 
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. The vocabulary drops white space, so the ids of its words follow each other."""
@@ -140,8 +139,8 @@ def decode(block: dict, first: int = 0, last: int | None = None) -> np.ndarray:
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every text, end it with ``end_id`` and write the ids to ``path`` in ascending doc_id order.
 
-    ``tokenizer`` is the JSON text of a vocabulary that splits at white space and drops it. Null texts count
-    as empty. Rows without a doc_id come first; rows that share one are ordered by text.
+    ``tokenizer`` is the JSON text of a vocabulary that splits at white space and drops it, with no white space
+    in its special tokens. A special token within a text has its own id. Null texts count as empty. Rows without a doc_id come first; rows that share one are ordered by text.
     """
     shards = max(1, documents.rdd.getNumPartitions())
     vocabulary = documents.sparkSession.sparkContext.broadcast(tokenizer)

@@ -198,6 +198,9 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, nothing, sc
 
     vocabulary = vocabulary_text()
     tokenizer, start = Tokenizer.from_str(vocabulary), 0
+    special = [(500, "one <|endoftext|> two<|startoftext|>three\n<|endoftext|>"), (501, "after it")]
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(special, "doc_id long, text string"))
+    assert tokenizer.encode(special[0][1], add_special_tokens=False).ids.count(49407) == 2
     write_token_files(documents, scratch + "/files", vocabulary, 2)
     got = sorted(map(tuple, read_token_files(spark, scratch + "/files").collect()), key=lambda r: r[1])
     rows = sorted(((r["doc_id"] if r["doc_id"] is not None else -1, r["text"] or "") for r in documents.collect()))

@@ -4,6 +4,7 @@ By the q-gram lemma, a passage within ``e`` edits of an item of ``m`` bytes keep
 ``m + 1 - q - q * e`` of its q-grams, and all of them on diagonals (place in the document less place in the
 item) that differ by at most ``e``. So shared q-grams are counted in diagonal bands of width ``2 * e + 1``
 that overlap by half, and only bands that reach the bound are verified, by aligning the item within the band.
+Documents that quote a part of an item are found in the same way, by windows of the item that overlap.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from inkflow.llm.shingles import mix, text_bytes, text_slices
 #: Length of the shared q-grams in bytes, and the share of an item's bytes that edits may touch.
 GRAM, EDITS = 12, 0.05
 
+#: Edits of a short text may also touch this many bytes, about one word, up to an eighth of the text.
+WORD = 12
+
+#: Bytes in a window of an item, and from one window to the next. A quote of WINDOW + STEP - 1 bytes holds a whole window.
+WINDOW, STEP = 80, 16
+
 #: Bytes of benchmark text that are searched at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 4 << 20
 
@@ -46,6 +53,16 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return mix(eights[: len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + fours[8 : 8 + len(data) - GRAM + 1])
 
 
+def _budget(size: int) -> int:
+    """The edits that a passage of ``size`` bytes may have."""
+    return max(int(size * EDITS), min(size // 8, WORD))
+
+
+def _least(size: int) -> int:
+    """The q-grams that stay when edits are spread over a passage, or when one word is replaced."""
+    return size + 1 - GRAM - max(GRAM * int(size * EDITS), min(size // 8, WORD) + GRAM - 1)
+
+
 def banded_alignment(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
     """Align all of ``item`` with the best part of ``text`` on the ``width`` diagonals from ``first`` on.
 
@@ -76,13 +93,13 @@ def _search(items: list[tuple[int, str]]) -> tuple:
     """Tables for one block of items: their bytes, edit budgets and least counts, and their q-grams."""
     ids = np.array([item_id for item_id, _ in items], dtype=np.int64)
     texts = [_folded(text.encode("utf-8", "replace")) for _, text in items]
-    budgets = np.array([int(len(x) * EDITS) for x in texts], dtype=np.int64)
+    budgets = np.array([_budget(len(x)) for x in texts], dtype=np.int64)
     grams = [_grams(x) for x in texts]
     keys = np.concatenate(grams)
     order = np.argsort(keys, kind="stable")
     owners = np.repeat(np.arange(len(texts)), [len(x) for x in grams])[order]
     places = np.concatenate([np.arange(len(x)) for x in grams])[order]
-    least = np.array([len(x) for x in texts]) + 1 - GRAM - GRAM * budgets
+    least = np.array([_least(len(x)) for x in texts])
     cells = np.zeros(1 << _CELL_BITS, dtype=bool)
     cells[keys >> np.uint64(64 - _CELL_BITS)] = True
     return ids, texts, budgets, least, keys[order], owners, places, cells
@@ -103,25 +120,86 @@ def _find(search: tuple, data: np.ndarray, offsets: np.ndarray) -> Iterator[tupl
     # Diagonals count from the start of the row's text; the longest item keeps them above zero.
     shift = max(map(len, texts))
     diagonal = np.repeat(at, count) - offsets[row] - places[entry] + shift
-    step = budgets[item] + 1
-    band = diagonal // step
-    hits = np.concatenate([np.stack([row, item, band], axis=1), np.stack([row, item, band - 1], axis=1)])
-    hits, counts = np.unique(hits, axis=0, return_counts=True) if len(hits) else (hits, np.empty(0, int))
-    last: tuple = ()
+    hits, _, counts = _bands(row, item, diagonal, budgets[item] + 1)
+    passages: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for r, k, b in hits[counts >= least[hits[:, 1]]].tolist():
         text = data[offsets[r] : offsets[r + 1]]
         width = int(budgets[k]) + 1
         edits, start, end = banded_alignment(texts[k], text, b * width - shift, 2 * width)
-        if edits <= budgets[k] and (r, k, start, end) != last:
-            last = r, k, start, end
+        if edits <= budgets[k] and (start, end) not in passages.get((r, k), ()):
+            passages.setdefault((r, k), []).append((start, end))
+            yield r, int(ids[k]), start, end, edits
+    width = _budget(WINDOW) + 1
+    for r, k, b, first, last in _quotes(row, item, diagonal, places[entry], np.array([len(x) for x in texts])):
+        text, known = data[offsets[r] : offsets[r + 1]], passages.setdefault((r, k), [])
+        for start, end, edits in _aligned(texts[k], text, first, last, b * width - shift, 2 * width, known):
+            known.append((start, end))
             yield r, int(ids[k]), start, end, edits
 
 
+def _bands(row: np.ndarray, item: np.ndarray, diagonal: np.ndarray, step: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bands with shared q-grams as (row, item, band), the band of each q-gram (all lie in two), and their counts."""
+    band = diagonal // step
+    hits = np.concatenate([np.stack([row, item, band], axis=1), np.stack([row, item, band - 1], axis=1)])
+    if not len(hits):
+        return hits, np.empty(0, int), np.empty(0, int)
+    order = np.lexsort(hits.T[::-1])
+    new = np.concatenate([[True], (np.diff(hits[order], axis=0) != 0).any(axis=1)])
+    of = np.empty(len(hits), dtype=np.int64)
+    of[order] = np.cumsum(new) - 1
+    return hits[order[new]], of, np.bincount(of)
+
+
+def _quotes(row: np.ndarray, item: np.ndarray, diagonal: np.ndarray, place: np.ndarray, sizes: np.ndarray) -> Iterator[list[int]]:
+    """Runs of windows with enough shared q-grams in a band: row, item, band, and the first and last window's place."""
+    longer = sizes[item] > WINDOW
+    bands, of, counts = _bands(row[longer], item[longer], diagonal[longer], _budget(WINDOW) + 1)
+    often = counts[of] >= _least(WINDOW)
+    of, place = of[often], np.tile(place[longer], 2)[often]
+    final = sizes[bands[of, 1]] - WINDOW  # the last window ends with the item
+    keys = [np.empty(0, np.int64)]
+    for back in range(-1, WINDOW // STEP):
+        number = place // STEP - back
+        begin = np.minimum(number * STEP, final)
+        inside = (number >= 0) & (number * STEP < final + STEP) & (begin <= place) & (place + GRAM <= begin + WINDOW)
+        keys.append((of[inside] << 32) + number[inside])
+    windows, counts = np.unique(np.concatenate(keys), return_counts=True)
+    windows = windows[counts >= _least(WINDOW)]
+    for run in np.split(windows, np.flatnonzero(np.diff(windows) != 1) + 1) if len(windows) else ():
+        r, k, b = bands[run[0] >> 32].tolist()
+        yield [r, k, b, *(min(int(x & 0xFFFFFFFF) * STEP, int(sizes[k]) - WINDOW) for x in (run[0], run[-1]))]
+
+
+def _aligned(item: np.ndarray, text: np.ndarray, first: int, last: int, diagonal: int, width: int,
+             known: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Start, end and edits of the quoted part of an item whose windows at ``first`` to ``last`` may be in a text.
+
+    If the whole run has too many edits, its halves are tried. Windows that reach out of a known passage by less than a half are part of it.
+    """
+    low, high = first + diagonal, last + WINDOW + diagonal + width
+    if any(start - WINDOW // 2 <= low and high <= end + WINDOW // 2 for start, end in known):
+        return
+    part = item[first : last + WINDOW]
+    edits, start, end = banded_alignment(part, text, low, width)
+    if edits <= _budget(len(part)):
+        stop = last + WINDOW
+        while first and start and item[first - 1] == text[start - 1]:
+            first, start = first - 1, start - 1
+        while stop < len(item) and end < len(text) and item[stop] == text[end]:
+            stop, end = stop + 1, end + 1
+        yield start, end, edits
+    elif last > first:
+        middle = first + (last - first) // STEP // 2 * STEP
+        yield from _aligned(item, text, first, middle, diagonal, width, known)
+        yield from _aligned(item, text, min(middle + STEP, last), last, diagonal, width, known)
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents hold text of benchmark items: doc_id, item_id, start, end and edits.
 
-    Letters A-Z match in either case and white space of any kind matches. At most one edited byte in
-    twenty is allowed. ``start`` and ``end`` are byte places in the UTF-8 text. Overlapping repeats of one
+    Letters A-Z match in either case and white space of any kind matches. A passage is a whole item or a
+    part of at least 80 bytes; any quote of 95 bytes counts. One edited byte in twenty is allowed, and in short
+    passages one changed word of up to twelve bytes or an eighth of the passage. ``start`` and ``end`` are byte places in the UTF-8 text. Overlapping repeats of one
     item may be reported more than once. Null and empty texts hold nothing; items shorter than twelve
     bytes are too common to tell anything and are not searched.
     """

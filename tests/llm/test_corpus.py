@@ -108,13 +108,25 @@ def test_benchmark_passages_are_found_with_edits(spark, documents, nothing):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = {r["doc_id"]: r for r in benchmark_passages(df, benchmark).collect()}
-    assert set(found) == {1, 2} and found[2]["edits"] == 3
+    assert set(found) == {1, 2, 6} and found[2]["edits"] == 3
+    assert (found[6]["start"], found[6]["end"], found[6]["edits"]) == (0, len(item) // 2, 0)
     assert (found[1]["start"], found[1]["end"], found[1]["edits"]) == (7, 7 + len(item), 0)
-    assert {r["doc_id"] for r in documents_without_passages(df, benchmark).collect()} == {3, 4, 5, 6}
+    assert {r["doc_id"] for r in documents_without_passages(df, benchmark).collect()} == {3, 4, 5}
     assert documents_without_passages(documents, benchmark.limit(0)).count() == documents.count()
     assert benchmark_passages(nothing, benchmark).count() == 0
 
 
+def test_parts_of_benchmark_items_and_changed_words_are_found(spark):
+    rng = random.Random(8)
+    item, short = sentence(rng, 200), "seven small boats left the old harbour before dawn and came home late with hardly any fish"
+    rows = [(k, sentence(rng, 20) + " " + item[k : k + 95] + " " + sentence(rng, 20)) for k in range(0, len(item) - 95, 37)]
+    rows += [(-1, short.replace("boats", "ships")), (-2, "so " + short.replace("small", "lovely") + " then"), (-3, item[:40])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, short)], "item_id long, text string")
+    found = benchmark_passages(df, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted((k, 1 if k >= 0 else 2) for k, _ in rows if k != -3)
+
+
 def test_shared_passages_are_found_with_their_place(spark, nothing):
     rng = random.Random(5)
     passage = sentence(rng, 70).split()

@@ -1,17 +1,16 @@
 """Main text of web pages by wrappers that are induced from all pages of a host.
 
-The element trees of a host's pages are aligned by simple tree matching and merged into one tree. Text that
-stands at the same node of most pages belongs to the host's template; the slots whose text varies hold what
-is particular to a page. Of those, menus, adverts and the like are told by their elements' names.
+Every block of text has a path, the elements that it lies in. Text that stands at the same path of most
+pages belongs to the host's template; what varies is particular to a page. Of that, menus, adverts and the
+like are told by their elements' names.
 """
 
 from __future__ import annotations
 
 import html
-import pickle
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,42 +40,47 @@ MAIN_TAGS = frozenset(("article", "main"))
 #: Elements that hold all of a page, whatever their names.
 WHOLE_TAGS = frozenset(("html", "body"))
 
-#: Text is template if it stands at one node of at least half of a host's pages, of this many different ones.
+#: Text is template if it stands at one path of at least half of a host's pages, of this many different ones.
 LEAST_PAGES = 8
 
 #: Elements nested deeper than this count as part of the element around them.
 DEEPEST = 40
 
-#: Texts that a node of a merged tree remembers; any text of half of the pages is among them.
-REMEMBERED = 16
-
 _TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
 _ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Node:
-    """An element: its label, whether its kind or names put it beside the article, its blocks of text and its children."""
+    """An element: a hash of its path, whether its kind or names put it beside the article, and the element around it."""
+
+    __slots__ = ("path", "aside", "names", "main", "parent")
+
+    def __init__(self, label: str, parent: Node | None = None, aside: bool = False, names: frozenset = frozenset(), main: bool = False):
+        self.path = _hash(parent.path if parent else b"", label)
+        self.aside, self.names, self.main, self.parent = aside, names, main, parent
 
-    __slots__ = ("label", "aside", "names", "main", "texts", "kids")
+    def beside(self) -> bool:
+        """Whether this element or one around it stands beside the article."""
+        node = self
+        while node and not (node.aside or node.names):
+            node = node.parent
+        return node is not None
 
-    def __init__(self, label: str, aside: bool = False, names: frozenset = frozenset(), main: bool = False):
-        self.label, self.aside, self.names, self.main = label, aside, names, main
-        self.texts: list[tuple[int, str]] = []
-        self.kids: list[Node] = []
 
+def _hash(path: bytes, text: str) -> bytes:
+    return blake2b(path + text.encode("utf-8", "replace"), digest_size=8).digest()
 
-def parse(page: str) -> Node:
-    """The tree of block elements; each block of text lies at its element with its place in the page."""
+
+def parse(page: str) -> list[tuple[Node, str]]:
+    """The blocks of text in page order, each with the block element that it lies in."""
     root = Node("")
-    open_nodes, words, place, at, articles = [("", root)], [], 0, 0, 0
+    open_nodes, blocks, words, at, articles = [("", root)], [], [], 0, 0
 
     def end_block() -> None:
-        nonlocal place
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            open_nodes[-1][1].texts.append((place, text))
-            place += 1
+            blocks.append((open_nodes[-1][1], text))
         words.clear()
 
     for token in _TOKENS.finditer(page):
@@ -114,158 +118,44 @@ def parse(page: str) -> Node:
                          or values.get("hidden", "false").lower() != "false" or bool(_UNSEEN.search(values.get("style", ""))))
                 # A form is one of the words, as some sites wrap the whole page in one.
                 marks = (ASIDE_WORDS - {"header"} if parent.main else ASIDE_WORDS).intersection([*names.split(), *["form"] * (tag == "form")])
-            node = Node(f"{tag} {names}".strip(), aside, marks, parent.main or starts)
-            # Siblings of one kind in a row are one slot, however many there are.
-            if parent.kids and parent.kids[-1].label == node.label:
-                node = parent.kids[-1]
-            else:
-                parent.kids.append(node)
-            open_nodes.append((tag, node))
+            open_nodes.append((tag, Node(f"{tag} {names}".strip(), parent, aside, marks, parent.main or starts)))
     words.append(page[at:])
     end_block()
-    return root
-
-
-def align(one: list, other: list, label) -> list[tuple[int, int]]:
-    """Simple tree matching of two child lists: pairs in order with equal labels, as many nodes as possible."""
-    if [label(x) for x in one] == [label(x) for x in other]:
-        return [(i, i) for i in range(len(one))]
-    best = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
-    for i in range(len(one) - 1, -1, -1):
-        for j in range(len(other) - 1, -1, -1):
-            same = 1 + best[i + 1][j + 1] if label(one[i]) == label(other[j]) else 0
-            best[i][j] = max(same, best[i + 1][j], best[i][j + 1])
-    pairs, i, j = [], 0, 0
-    while i < len(one) and j < len(other):
-        if label(one[i]) == label(other[j]) and best[i][j] == 1 + best[i + 1][j + 1]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return pairs
-
-
-# A merged tree is a plain list: label, {hash of text: [pages, hashes of some different pages]}, children.
-
-
-def as_template(node: Node, page: int) -> list:
-    return [node.label, {zlib.crc32(text.encode("utf-8", "replace")): [1, {page}] for _, text in node.texts},
-            [as_template(kid, page) for kid in node.kids]]
-
-
-def merge(into: list, tree: list) -> None:
-    """Merge a tree into another, node by aligned node; elements that only one has are kept."""
-    for text, (pages, different) in tree[1].items():
-        known = into[1].setdefault(text, [0, set()])
-        known[0] += pages
-        if len(known[1]) < LEAST_PAGES:
-            known[1] |= different
-    if len(into[1]) > 4 * REMEMBERED:
-        # As in counting frequent items with few counters: all give up what the first to go has.
-        less = sorted((x[0] for x in into[1].values()), reverse=True)[REMEMBERED]
-        into[1] = {text: [x[0] - less, x[1]] for text, x in into[1].items() if x[0] > less}
-    pairs = align(into[2], tree[2], lambda x: x[0])
-    for i, j in pairs:
-        merge(into[2][i], tree[2][j])
-    matched = {j: i for i, j in pairs}
-    kids, taken = [], 0
-    for j, kid in enumerate(tree[2]):
-        if j in matched:
-            kids += into[2][taken : matched[j] + 1]
-            taken = matched[j] + 1
-        elif all(kid[0] != x[0] for x in into[2]):
-            kids.append(kid)
-    into[2] = kids + into[2][taken:]
-
-
-def template_texts(tree: list, pages: int) -> list | None:
-    """The merged tree with only the texts that belong to the template."""
-    constant = {text for text, (count, different) in tree[1].items() if 2 * count >= pages and len(different) >= LEAST_PAGES}
-    kids = [x for x in (template_texts(kid, pages) for kid in tree[2]) if x]
-    return [tree[0], constant, kids] if constant or kids else None
-
-
-def main_text(page: str, template: list | None = None) -> str:
-    """The blocks of the article in page order, with an empty line between them."""
-    root, blocks = parse(page), []
-
-    def walk(node: Node, known: list | None) -> None:
-        if node.aside or node.names:
-            return
-        constant = known[1] if known else ()
-        blocks.extend((place, node.main, text) for place, text in node.texts
-                      if not constant or zlib.crc32(text.encode("utf-8", "replace")) not in constant)
-        pairs = dict(align(node.kids, known[2], lambda x: x.label if isinstance(x, Node) else x[0])) if known else {}
-        for i, kid in enumerate(node.kids):
-            walk(kid, known[2][pairs[i]] if i in pairs else None)
-
-    walk(root, template)
-    marked = any(inside for _, inside, _ in blocks)
-    return "\n\n".join(text for _, inside, text in sorted(blocks) if inside or not marked)
-
-
-def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One merged tree per host for the pages of a task; pages with the same longest text count as copies of one."""
-    hosts: dict[str, list] = {}
-    for batch in batches:
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            root = parse(page)
-            longest = max(_all_texts(root), key=len, default="")
-            tree = as_template(root, zlib.crc32(longest.encode("utf-8", "replace")))
-            if host in hosts:
-                hosts[host][0] += 1
-                merge(hosts[host][1], tree)
-            else:
-                hosts[host] = [1, tree]
-        if len(hosts) > 2000:
-            yield _trees(hosts)
-            hosts = {}
-    if hosts:
-        yield _trees(hosts)
-
+    return blocks
 
-def _all_texts(node: Node) -> Iterator[str]:
-    yield from (text for _, text in node.texts)
-    for kid in node.kids:
-        yield from _all_texts(kid)
 
+def text_key(node: Node, text: str) -> int:
+    """Stands for a text at its path."""
+    return int.from_bytes(_hash(node.path, text), "little", signed=True)
 
-def _trees(hosts: dict[str, list]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(list(hosts), pa.string()), pa.array([pickle.dumps(x) for x in hosts.values()], pa.binary())],
-                           names=["host", "tree"])
 
+def main_text(page: str, template: Collection[int] = ()) -> str:
+    """The blocks of the article in page order, with an empty line between them; ``template`` has the keys of texts to leave out."""
+    blocks = [(node.main, text) for node, text in parse(page)
+              if not node.beside() and not (template and text_key(node, text) in template)]
+    marked = any(inside for inside, _ in blocks)
+    return "\n\n".join(text for inside, text in blocks if inside or not marked)
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the trees of each host, which come one after another, and keep what belongs to its template."""
-    host, pages, tree = None, 0, None
-
-    def done() -> Iterator[pa.RecordBatch]:
-        if tree and (kept := template_texts(tree, pages)):
-            yield _trees({host: kept})
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of every page's texts; pages with the same longest text count as copies of one."""
     for batch in batches:
-        for name, stored in zip(batch.column("host").to_pylist(), batch.column("tree").to_pylist()):
-            count, other = pickle.loads(stored)
-            if name == host:
-                pages += count
-                merge(tree, other)
-            else:
-                yield from done()
-                host, pages, tree = name, count, other
-    yield from done()
+        hosts, keys, pages = [], [], []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            blocks = parse(page)
+            found = {text_key(node, text) for node, text in blocks if not node.beside()}
+            longest = _hash(b"", max((text for _, text in blocks), key=len, default=""))
+            hosts += [host] * len(found)
+            keys += found
+            pages += [int.from_bytes(longest, "little", signed=True)] * len(found)
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(pages, pa.int64())],
+                              names=["host", "key", "page"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    templates: dict[bytes, list] = {}
     for batch in batches:
-        texts = []
-        for page, stored in zip(batch.column("html").to_pylist(), batch.column("tree").to_pylist()):
-            if stored and stored not in templates:
-                templates = templates if len(templates) < 1000 else {}
-                templates[stored] = pickle.loads(stored)
-            texts.append(main_text(page, templates.get(stored)))
+        texts = [main_text(page, template or ()) for page, template in
+                 zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -277,8 +167,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))).alias("host"))
-    trees = rows.select("host", "html").mapInArrow(_induce, "host string, tree binary")
-    templates = trees.repartition("host").sortWithinPartitions("host").mapInArrow(_combine, "host string, tree binary")
+    texts = rows.select("host", "html").mapInArrow(_texts, "host string, key long, page long")
+    counts = texts.groupBy("host", "key").agg(F.count("*").alias("found"), F.count_distinct("page").alias("different"))
+    sizes = rows.where("html <> ''").groupBy("host").agg(F.count("*").alias("pages"))
+    # At most twice as many texts as a page has stand on half of the pages.
+    templates = (counts.where(F.col("different") >= LEAST_PAGES).join(sizes, "host").where("2 * found >= pages")
+                 .groupBy("host").agg(F.collect_list("key").alias("template")))
     kind = dict(pages.dtypes)["page_id"]
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "tree").mapInArrow(
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {kind}, url string, text string")

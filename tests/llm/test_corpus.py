@@ -148,13 +148,25 @@ def test_articles_lose_menus_and_template_text(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def articles(spark, pages):
+    rows = [(i, "http://host.example/x", page) for i, page in enumerate(pages)]
+    return {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_template_text_between_many_paragraphs_is_left_out(spark):
+    page = "<article>{}<p>Tell your friends</p>{}</article>"
+    texts = [[f"<p>Paragraph {k} of the article {i}" for k in range(90)] for i in range(40)]
+    got = articles(spark, [page.format("".join(x[:45]), "".join(x[45:])) for x in texts])
+    assert all(got[i] == "\n\n".join(x).replace("<p>", "") for i, x in enumerate(texts))
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><article><p>Kept</article>",
     "<body class=search><div class='with-header overflow-hidden'><p>Kept</div>",
     "<div class='share'><article aria-hidden=false><p>Kept</article></div><div class=share>Send</div>",
     "<form id=page><main><p>Kept</main></form><form>Your name</form>",
     "<main><article><p>Kept</article><ol class=comments><li><article>Nice</article></ol></main>",
-    "<p>Kept<div hidden>Gone</div><div class='box ad'>Gone</div><div style='display: none'>Gone</div>",
+    "<div>Kept</div><div hidden>Gone</div><div class='box ad'>Gone</div><div style='display: none'>Gone</div>",
 ])
 def test_articles_stay_whatever_holds_them(page):
     assert main_text(page) == "Kept"

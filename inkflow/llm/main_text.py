@@ -56,8 +56,9 @@ class Node:
 
     __slots__ = ("path", "aside", "names", "main", "parent")
 
-    def __init__(self, label: str, parent: Node | None = None, aside: bool = False, names: frozenset = frozenset(), main: bool = False):
-        self.path = _hash(parent.path if parent else b"", label)
+    def __init__(self, tag: str, parent: Node | None = None, aside: bool = False, names: frozenset = frozenset(), main: bool = False):
+        # Names are no part of the path, as sites put what is particular to a page in them.
+        self.path = _hash(parent.path if parent else b"", tag)
         self.aside, self.names, self.main, self.parent = aside, names, main, parent
 
     def beside(self) -> bool:
@@ -118,7 +119,7 @@ def parse(page: str) -> list[tuple[Node, str]]:
                          or values.get("hidden", "false").lower() != "false" or bool(_UNSEEN.search(values.get("style", ""))))
                 # A form is one of the words, as some sites wrap the whole page in one.
                 marks = (ASIDE_WORDS - {"header"} if parent.main else ASIDE_WORDS).intersection([*names.split(), *["form"] * (tag == "form")])
-            open_nodes.append((tag, Node(f"{tag} {names}".strip(), parent, aside, marks, parent.main or starts)))
+            open_nodes.append((tag, Node(tag, parent, aside, marks, parent.main or starts)))
     words.append(page[at:])
     end_block()
     return blocks

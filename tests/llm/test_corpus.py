@@ -160,6 +160,12 @@ def test_template_text_between_many_paragraphs_is_left_out(spark):
     assert all(got[i] == "\n\n".join(x).replace("<p>", "") for i, x in enumerate(texts))
 
 
+def test_template_text_is_found_inside_elements_named_per_page(spark):
+    page = "<article id='post-{0}' class='entry post-{0} topic-{1}'><p>The article with number {0}</p><p>Tell your friends</p></article>"
+    got = articles(spark, [page.format(i, "abcdefghijkl"[i]) for i in range(12)])
+    assert all(text == f"The article with number {i}" for i, text in got.items())
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><article><p>Kept</article>",
     "<body class=search><div class='with-header overflow-hidden'><p>Kept</div>",

@@ -43,6 +43,9 @@ WHOLE_TAGS = frozenset(("html", "body"))
 #: Text is template if it stands at one path of at least half of a host's pages, of this many different ones.
 LEAST_PAGES = 8
 
+#: Text on every page of a host is template from this many different pages on. Two pages may well share a heading.
+FEW_PAGES = 3
+
 #: Elements nested deeper than this count as part of the element around them.
 DEEPEST = 40
 
@@ -164,7 +167,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every page, as page_id, url and text.
 
     Character references are decoded and white space within a block becomes one space. Pages without html
-    and pages without an article give an empty text. Pages without a url share one template.
+    and pages without an article give an empty text. Pages without a url share one template. On hosts with one
+    or two different pages, only the kinds and names of elements tell what is beside the article.
     """
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))).alias("host"))
@@ -172,7 +176,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     counts = texts.groupBy("host", "key").agg(F.count("*").alias("found"), F.count_distinct("page").alias("different"))
     sizes = rows.where("html <> ''").groupBy("host").agg(F.count("*").alias("pages"))
     # At most twice as many texts as a page has stand on half of the pages.
-    templates = (counts.where(F.col("different") >= LEAST_PAGES).join(sizes, "host").where("2 * found >= pages")
+    templates = (counts.where(F.col("different") >= FEW_PAGES).join(sizes, "host")
+                 .where((F.col("found") == F.col("pages")) | (F.col("different") >= LEAST_PAGES) & (2 * F.col("found") >= F.col("pages")))
                  .groupBy("host").agg(F.collect_list("key").alias("template")))
     kind = dict(pages.dtypes)["page_id"]
     return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(

@@ -166,6 +166,12 @@ def test_template_text_is_found_inside_elements_named_per_page(spark):
     assert all(text == f"The article with number {i}" for i, text in got.items())
 
 
+def test_three_pages_are_enough_for_text_on_all_of_them(spark):
+    page = "<article><p>The article with number {0}</p><p>Tell your friends</p>{1}</article>"
+    got = articles(spark, [page.format(i, "<p>Often said</p>" if i else "") for i in range(3)])
+    assert got == {i: f"The article with number {i}" + ("\n\nOften said" if i else "") for i in range(3)}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><article><p>Kept</article>",
     "<body class=search><div class='with-header overflow-hidden'><p>Kept</div>",

@@ -46,6 +46,9 @@ LEAST_PAGES = 8
 #: Text on every page of a host is template from this many different pages on. Two pages may well share a heading.
 FEW_PAGES = 3
 
+#: Parts that the pages of a host are dealt to, so that no task has all pages of a large host.
+PARTS = 16
+
 #: Elements nested deeper than this count as part of the element around them.
 DEEPEST = 40
 
@@ -180,5 +183,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                  .where((F.col("found") == F.col("pages")) | (F.col("different") >= LEAST_PAGES) & (2 * F.col("found") >= F.col("pages")))
                  .groupBy("host").agg(F.collect_list("key").alias("template")))
     kind = dict(pages.dtypes)["page_id"]
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {kind}, url string, text string")

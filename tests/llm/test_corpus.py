@@ -139,6 +139,17 @@ def test_shared_passages_are_found_with_their_place(spark, nothing):
     assert repeated_passages(nothing).count() == 0
 
 
+def test_passages_with_changed_words_are_found(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(0, 120, 2):
+        passage = sentence(rng, 50).split()
+        changed = [f"changed{i}" if k in (12, 25, 38) else word for k, word in enumerate(passage)]
+        rows += [(i + k, " ".join([sentence(rng, 40), *words, sentence(rng, 40)])) for k, words in enumerate((passage, changed))]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["other_id"], r["edits"]) for r in got} == {(i + 1, 40, 90, i, 3) for i in range(0, 120, 2)}
+
+
 def test_articles_lose_menus_and_template_text(spark):
     page = ("<html><script>x('<p>')</script><div class='menu'>Home</div><div><p>Tell your friends</p></div><div id=a>"
             "<h1>Title &amp; {0}</h1><p>One<br>line of an article {0}<p>Second <b>bold</b> {0}</div><div class='comments'>Nice</div>")

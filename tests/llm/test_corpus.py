@@ -150,6 +150,17 @@ def test_passages_with_changed_words_are_found(spark):
     assert {(r["doc_id"], r["start"], r["end"], r["other_id"], r["edits"]) for r in got} == {(i + 1, 40, 90, i, 3) for i in range(0, 120, 2)}
 
 
+def test_passages_are_found_where_earlier_documents_hold_their_pieces(spark):
+    rng = random.Random(10)
+    rows, expected = [], set()
+    for i in range(0, 240, 4):
+        passage = sentence(rng, 60).split()
+        pieces = passage[:30], passage[30:], passage, passage
+        rows += [(i + k, " ".join([sentence(rng, 30), *piece, sentence(rng, 30)])) for k, piece in enumerate(pieces)]
+        expected.add((i + 3, 30, 90, i + 2, 30, 90, 0))
+    assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
+
+
 def test_articles_lose_menus_and_template_text(spark):
     page = ("<html><script>x('<p>')</script><div class='menu'>Home</div><div><p>Tell your friends</p></div><div id=a>"
             "<h1>Title &amp; {0}</h1><p>One<br>line of an article {0}<p>Second <b>bold</b> {0}</div><div class='comments'>Nice</div>")

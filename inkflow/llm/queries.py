@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from inkflow.llm.decontamination import benchmark_passages
 from inkflow.llm.fingerprints import edited_fingerprints
+from inkflow.llm.importance import resample
 from inkflow.llm.jaccard_join import jaccard_classes
 from inkflow.llm.language_id import identify_languages
 from inkflow.llm.main_text import extract_main_text
 from inkflow.llm.mixing import mix_sources
 from inkflow.llm.repeated_passages import repeated_passages
 from inkflow.llm.sharding import shard_documents
+from inkflow.llm.simhash import simhash_classes
 from inkflow.llm.token_files import read_token_files, write_token_files
 from inkflow.llm.toxicity import score_toxicity
 from inkflow.session import scratch_path, table_path
@@ -91,3 +93,14 @@ def page_articles(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return repeated_passages(spark.read.parquet(table_path(tables, "documents")))
+
+
+def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A draw of a tenth of the documents, those whose words are most like the benchmark's."""
+    documents, benchmark = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "benchmark"))
+    return resample(documents, benchmark)
+
+
+def fingerprint_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with the class of texts whose SimHash fingerprints differ in at most three bits."""
+    return simhash_classes(spark.read.parquet(table_path(tables, "documents")))

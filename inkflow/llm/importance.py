@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkflow.llm.ranking import sorted_ranks
-from inkflow.llm.shingles import text_slices
+from inkflow.llm.shingles import text_bytes, text_slices
 from inkflow.session import materialize
 
 #: What separates words: every ASCII character that is no digit or lower-case letter.
@@ -30,7 +30,10 @@ def feature_buckets(texts: pa.Array, longest: int = 1, buckets: int = BUCKETS) -
     of the batch is hashed once: words are dictionary-encoded, and longer runs are pairs of a known run and
     the index of the word after it.
     """
-    split = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), SEPARATORS)
+    # The lower-casing kernel misreads slices, so the texts are given to it as an array of their own.
+    data, offsets = text_bytes(texts)
+    texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data))
+    split = pc.split_pattern_regex(pc.ascii_lower(texts), SEPARATORS)
     words, owner = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
     solid = pc.not_equal(words, "")
     encoded, owner = words.filter(solid).dictionary_encode(), owner[solid.to_numpy(zero_copy_only=False)]

@@ -129,6 +129,14 @@ def test_draws_from_nothing_and_for_nothing(documents, nothing):
     assert [len(x) for x in feature_buckets(pa.array([None, "", " - "]), 2)] == [0, 0]
 
 
+def test_parts_of_a_batch_have_the_features_of_their_texts():
+    texts = pa.array(["One two", None, "zwölf €uro", "", "Drei Vier fünf"])
+    for first in range(5):
+        found, owner = feature_buckets(texts.slice(first, 2), 2)
+        expected = sorted((k, zlib.crc32(f.encode()) % 10_000) for k, t in enumerate(texts[first : first + 2].to_pylist()) for f in plain_features(t, 2))
+        assert sorted(zip(owner.tolist(), found.tolist())) == expected
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[k : k + 3]) for k in range(len(words) - 2)] or ([" ".join(words)] if words else [])

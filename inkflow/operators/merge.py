@@ -50,6 +50,14 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     return batch.join(present, key, "left_anti")
 
 
+def replace_older(batch: DataFrame, target: DataFrame, version: str, key: str = "id") -> DataFrame:
+    """Batch rows that a merge by version takes: the target lacks the key, or holds it with an older or no ``version``."""
+    held = target.select(key, F.col(version).alias("held_version"), F.lit(True).alias("is_held"))
+    held = held.join(batch.select(key).distinct(), key, "left_semi")
+    newer = F.col("is_held").isNull() | F.col("held_version").isNull() | (F.col(version) > F.col("held_version"))
+    return batch.join(held, key, "left").where(newer).drop("held_version", "is_held")
+
+
 def load_blockers(fresh: DataFrame, known_owners: DataFrame) -> DataFrame:
     """Ids that block the load of their date, and why: (dataloader, id, reason, details).
 

@@ -26,7 +26,7 @@ from inkflow.operators.merge import KeyViolation, new_rows
 from inkflow.plans.inputs import Inputs
 from inkflow.schemas import MANIFEST_COLUMNS
 from inkflow.session import LOOKBACK_SECONDS, PACIFIC, materialize
-from inkflow.sources.blobs import attach_blobs, blob_error, store_blobs
+from inkflow.sources.blobs import attach_blobs, blob_error, selected_blobs, store_blobs
 from inkflow.sources.manifest import write_manifest
 from inkflow.sources.pages import member_records
 
@@ -139,16 +139,15 @@ def shared_keys(rows: DataFrame) -> DataFrame:
 def archive_documents(docs: DataFrame, blobs: DataFrame, store_root: str) -> DataFrame:
     """Store each document's download under its key; one outcome per distinct (id, s3_id).
 
-    Downloads are reduced to the documents' ids before their bytes are used, and
-    read in a single pass that both judges and stores them.
+    Content is read only from the files that hold a selected download, in a
+    single pass that both judges and stores it.
     """
-    docs = docs.select("id", "s3_id").distinct()
+    docs = materialize(docs.select("id", "s3_id").distinct(), "archive-documents")
     error = blob_error(F.col("http_status"), F.col("content"), F.lit(True))
-    found = (blobs.withColumnRenamed("doc_id", "id")
-             .join(docs.where(F.col("s3_id").isNotNull()), "id")
-             .select("id", "s3_id", F.when(error.isNull(), F.col("content")).alias("content"),
-                     error.alias("error")))
-    outcome = store_blobs(found, store_root)
+    outcome = docs.sparkSession.createDataFrame([], "id string, s3_id string, stored_bytes bigint, error string")
+    for found in selected_blobs(docs.where(F.col("s3_id").isNotNull()), blobs):
+        judged = found.select("id", "s3_id", F.when(error.isNull(), F.col("content")).alias("content"), error.alias("error"))
+        outcome = outcome.unionByName(store_blobs(judged, store_root))
     rest = docs.join(outcome.select("id", "s3_id"), ["id", "s3_id"], "left_anti").select(
         "id", "s3_id", F.lit(None).cast("bigint").alias("stored_bytes"),
         F.when(F.col("s3_id").isNull(), F.lit("null key")).otherwise(F.lit("missing")).alias("error"))

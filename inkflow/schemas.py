@@ -33,6 +33,13 @@ MEMBER_RECORD_TEXT = StructType(
     ]
 )
 
+# Keys of a member record that the user table takes something from.
+KNOWN_MEMBER_KEYS = [
+    "id", "full_name", "email", "status", "access_rights", "banned", "created_at",
+    "last_login", "last_login.last_login", "last_login.created_at", "last_login.ip", "last_login.application",
+    "subscription", "subscription.status", "subscription.type",
+]
+
 # The page envelope with records kept as raw JSON text, parsed one by one.
 PAGE_ENVELOPE = StructType(
     [

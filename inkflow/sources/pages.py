@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkflow.functions.numbers import signed_integer, text_flag
-from inkflow.schemas import MEMBER_RECORD_TEXT, PAGE_ENVELOPE
+from inkflow.schemas import KNOWN_MEMBER_KEYS, MEMBER_RECORD_TEXT, PAGE_ENVELOPE
+from inkflow.session import materialize
 
 
 def envelope_columns(body: Column) -> dict[str, Column]:
@@ -104,3 +105,44 @@ def one_landing_per_page(pages: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("fetched_at", "body"), rank).alias("k"))
         .select("load_date", "page", "k.fetched_at", "k.body")
     )
+
+
+def _json_type(schema: Column) -> Column:
+    """The JSON type that a variant's schema text stands for."""
+    named = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    kind = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])[F.regexp_extract(schema, "^[A-Z]+", 0)]
+    return F.coalesce(kind, F.lit("number"))
+
+
+def member_record_keys(pages: DataFrame) -> DataFrame:
+    """Every key that member records carry, per extraction date, whatever the declared schema says.
+
+    Records are read as variants, level by level: the keys of the records, then those of the objects
+    in them, until no object is left.  Arrays are not entered.  Returns load_date, path (nested keys joined
+    by dots), records (how many carry it, nulls included), types (the JSON types of its values) and known
+    (whether the user table takes something from it).
+    """
+    spark = pages.sparkSession
+    # A record that repeats a key is still a record; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    data = pages.select("load_date", F.expr("variant_get(try_parse_json(body), '$.data')").alias("value"))
+    objects = spark.sql(
+        "SELECT page.load_date, '' AS prefix, record.value FROM {data} page, LATERAL variant_explode(page.value) record "
+        "WHERE schema_of_variant(page.value) LIKE 'ARRAY%' AND schema_of_variant(record.value) LIKE 'OBJECT%'", data=data)
+    counts = []
+    while True:
+        keys = spark.sql(
+            "SELECT object.load_date, object.prefix || item.key AS path, item.value, schema_of_variant(item.value) AS schema "
+            "FROM {objects} object, LATERAL variant_explode(object.value) item", objects=objects)
+        counts.append(materialize(keys.groupBy("load_date", "path", _json_type(F.col("schema")).alias("type"))
+                                  .agg(F.count(F.lit(1)).alias("records")), "record-keys"))
+        if not counts[-1].where("type = 'object'").limit(1).count():
+            break
+        objects = materialize(keys.where(F.col("schema").startswith("OBJECT"))
+                              .select("load_date", F.concat("path", F.lit(".")).alias("prefix"), "value"), "nested-objects")
+    every = counts[0]
+    for deeper in counts[1:]:
+        every = every.unionByName(deeper)
+    return every.groupBy("load_date", "path").agg(
+        F.sum("records").alias("records"), F.sort_array(F.collect_set("type")).alias("types"),
+    ).withColumn("known", F.col("path").isin(KNOWN_MEMBER_KEYS))

@@ -13,7 +13,9 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +26,101 @@ from pyspark.sql import functions as F
 from inkflow.llm.shingles import text_slices
 
 #: A block ends with the document that takes it to this many ids.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 
 #: Passes of pair replacement over a block, new symbols per pass, and the count that makes a pair worth one.
 PASSES, PAIRS_PER_PASS, LEAST_COUNT = 6, 8192, 24
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_500_000
+#: Bytes that the remembered words of a worker may take, and those of an entry besides its word and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 190
+
+#: Punctuation that is cut off the end of a word before the word is looked up.
+ENDINGS = ".,;:!?%#*)"
+
+#: Stands for a character that is no letter; no merge rule holds it.
+OTHER = "\0"
 
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, first_symbol long, "
                 "rules binary, lengths binary, ids binary")
 
 
+class LetterUnits(dict):
+    """How the vocabulary's merge rules see each letter: in lower case, as one character for each UTF-8 byte.
+
+    Letters whose lower case has anything but letters are marked by ``OTHER``.
+    """
+
+    def __init__(self, normalizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.normalizer, self.bytes = normalizer, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, letter: int) -> str:
+        lower = self.normalizer.normalize_str(chr(letter))
+        self[letter] = "".join(part for part, _ in self.bytes.pre_tokenize_str(lower)) if lower.isalpha() else OTHER
+        return self[letter]
+
+
 class WordIds:
-    """The ids of words as little-endian 32-bit bytes, encoded when first asked for."""
+    """The ids of words as little-endian 32-bit bytes, encoded when first asked for.
+
+    Words of letters only are one unit for the vocabulary, so they go straight to its merge rules, which
+    takes a fraction of the time of a full call. All other words are encoded by a full call.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.merges, self.units = self.tokenizer.model, LetterUnits(self.tokenizer.normalizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. The vocabulary drops white space, so the ids of its words follow each other."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set(chain.from_iterable(split))
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+            self.size = 0
+        other = []
+        for word in words.difference(self.known):
+            stem = word.rstrip(ENDINGS)
+            if stem.isalpha() and (ids := self._letters(stem)) is not None:
+                if len(stem) < len(word):
+                    self._keep(word, ids + self._ending(word[len(stem):]))
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self._keep(word, array("I", found.ids).tobytes())
         return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        self.known[word] = ids
+        self.size += ENTRY_BYTES + len(word) + len(ids)
+        return ids
+
+    def _ending(self, text: str) -> bytes:
+        return self.known.get(text) or self._keep(
+            text, array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
+
+    def _letters(self, word: str) -> bytes | None:
+        """The ids of a word of letters, or None if it has others once it is normalized."""
+        if (ids := self.known.get(word)) is not None:
+            return ids
+        unit = word.lower() if word.isascii() else word.translate(self.units)
+        if OTHER in unit or not is_normalized("NFC", word):
+            return None
+        return self._keep(word, array("I", [token.id for token in self.merges.tokenize(unit)]).tobytes())
+
+
+@lru_cache(maxsize=1)
+def worker_words(tokenizer: str) -> WordIds:
+    """The words that this Python worker knows; they outlive a task."""
+    return WordIds(tokenizer)
+
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by symbols from ``first_symbol`` on.
@@ -139,14 +202,15 @@ def decode(block: dict, first: int = 0, last: int | None = None) -> np.ndarray:
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every text, end it with ``end_id`` and write the ids to ``path`` in ascending doc_id order.
 
-    ``tokenizer`` is the JSON text of a vocabulary that splits at white space and drops it, with no white space
-    in its special tokens. A special token within a text has its own id. Null texts count as empty. Rows without a doc_id come first; rows that share one are ordered by text.
+    ``tokenizer`` is the JSON text of a vocabulary that lower-cases, splits at white space and drops it, and
+    splits between letters and other characters; its special tokens have no white space. A special token
+    within a text has its own id. Other columns are ignored. Null texts count as empty. Rows without a doc_id come first; rows that share one are ordered by text.
     """
     shards = max(1, documents.rdd.getNumPartitions())
     vocabulary = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary.value)
+        words = worker_words(vocabulary.value)
         first_symbol = max(words.tokenizer.get_vocab_size(), end_id + 1)
         end = np.array([end_id], dtype="<u4").tobytes()
         shard, block = TaskContext.get().partitionId(), 0

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkflow.llm.columns import free_name
 from inkflow.llm.components import connected_components
 from inkflow.llm.shingles import mix, shingle_hashes, shingle_sets, text_bytes, text_slices, word_hashes
 from inkflow.session import materialize
@@ -25,6 +26,9 @@ from inkflow.session import materialize
 CELL_BITS = 21
 _SLICE_BITS = 16
 
+#: Candidates are marked in this many hashed cells, so that hardly any other text is sent to be compared.
+MARK_BITS = 26
+
 #: Shingles that one task compares at once; larger groups of candidates are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 
@@ -196,6 +200,29 @@ def _scan(percent: int, width: int) -> object:
     return run
 
 
+def rows_marked(rows: DataFrame, marks: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` may be in ``marks``, filtered where they are read.
+
+    Values are marked in a bitmap of fixed size, so a few other rows stay as well; the caller joins them away.
+    """
+    cell = F.pmod(F.xxhash64(column), F.lit(1 << MARK_BITS)) + 1
+    parts = (marks.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
+    bitmap = np.zeros((1 << (MARK_BITS - 15), 1 << 12), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    marked = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    added = free_name(rows, "marked_cell")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(added).to_numpy() - 1
+            found = (marked.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1
+            yield batch.filter(pa.array(found.astype(bool))).drop_columns(added)
+
+    return rows.withColumn(added, cell).mapInArrow(keep, rows.schema)
+
+
 def jaccard_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Each document with the class of near duplicates that it belongs to.
 
@@ -237,8 +264,9 @@ def jaccard_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("hub", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
                       "side", "set_id", "copies", "hubs", "doc_id"))
+    texts = rows_marked(documents, members, "doc_id")
     compared = materialize(
-        placed.join(documents, "doc_id").groupBy("hub", "low", "high")
+        placed.hint("merge").join(texts, "doc_id").groupBy("hub", "low", "high")
         .applyInArrow(_scan(percent, width), "set_id long, anchor long, links long"), "compared")
 
     roots = connected_components(compared.select(F.col("set_id").alias("a"), F.col("anchor").alias("b")))
@@ -262,5 +290,5 @@ def without_near_duplicates(documents: DataFrame, percent: int = 80, width: int
     Equal rows stay once. Documents without a doc_id belong to no class and stay.
     """
     classes = jaccard_classes(documents, percent, width)
-    kept = classes.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = classes.where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

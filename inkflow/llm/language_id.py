@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkflow.llm.columns import free_name
 from inkflow.llm.shingles import SPACES, text_bytes, text_slices
 
 UNKNOWN = "und"
@@ -97,7 +98,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def labelled_sample(documents: DataFrame, allowed: Column, most: int = 1000) -> tuple[list[str], list[str]]:
     """About ``most`` labelled texts of each language, chosen by a hash of doc_id among the allowed rows."""
     usable = documents.where(allowed & F.col("lang").isNotNull() & (F.length("text") <= LONGEST_EXAMPLE))
-    usable = usable.where(F.col("text").rlike(r"\p{L}"))
+    usable = usable.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
     sizes = usable.groupBy("lang").count()
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30))
     rows = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < most).select("doc_id", "text", "lang")
@@ -117,7 +118,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                names, score, rejected = _score(part, shared.value)
+                names, score, rejected = _score(part, "has_letter", shared.value)
                 yield pa.record_batch([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                                       names=["doc_id", "lang_pred", "score", "rejected"])
 
@@ -129,7 +130,7 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _score(part: pa.RecordBatch, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _score(part: pa.RecordBatch, has_letter: str, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Predicted language, calibrated probability and rejection of each text of a batch."""
     data, offsets = text_bytes(part.column("text"))
     three, four = subword_cells(data)
@@ -141,7 +142,7 @@ def _score(part: pa.RecordBatch, model: LanguageModel) -> tuple[list[str], np.nd
             sums[full, k] = np.add.reduceat(column[three] + column[four], offsets[:-1][full], dtype=np.float64)
     chance = _softmax((sums / np.maximum(2 * lengths, 1)[:, None] + model.bias) / model.temperature)
     best = chance.argmax(axis=1)
-    letters = np.array(part.column("has_letter").to_pylist(), dtype=bool)
+    letters = np.array(part.column(has_letter).to_pylist(), dtype=bool)
     score = np.where(letters, chance[np.arange(len(part)), best], 0.0)
     return [model.languages[k] if known else UNKNOWN for k, known in zip(best, letters)], score, score < model.least
 
@@ -154,13 +155,14 @@ def documents_in_known_languages(documents: DataFrame, most: int = 1000) -> Data
     """
     texts, labels = labelled_sample(documents, F.lit(True), most)
     shared = documents.sparkSession.sparkContext.broadcast(fit(texts or ["?"], labels or [UNKNOWN]))
+    added = free_name(documents, "has_letter")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                yield part.filter(pa.array(~_score(part, shared.value)[2])).drop_columns(["has_letter"])
+                yield part.filter(pa.array(~_score(part, added, shared.value)[2])).drop_columns([added])
 
-    return documents.withColumn("has_letter", _has_letter()).mapInArrow(run, documents.schema)
+    return documents.withColumn(added, _has_letter()).mapInArrow(run, documents.schema)
 
 
 def identify_languages(documents: DataFrame, allowed: Column, most: int = 1000) -> DataFrame:

@@ -237,6 +237,32 @@ def test_mix_meets_targets_and_repeats(spark, nothing):
     assert mixed_documents(df).count() == sum(r["copies"] for r in rows) and mixed_documents(nothing).count() == 0
 
 
+def test_sources_with_large_documents_stay_near_their_targets(spark):
+    """Sources of few documents, some with a third of all words, empty texts and nulls, and one that reaches its cap."""
+    rng = random.Random(16)
+    rows = []
+    for source, sizes in (("a", [40]), ("b", [900, 800, 300, *range(1, 60)]), ("c", [2000, *range(1, 90)]), (None, [500, 400, *range(5, 70)])):
+        rows += [(len(rows) + k, sentence(rng, size), None, source, "x") for k, size in enumerate(sizes)]
+    rows += [(900, None, None, "b", None), (901, "", None, None, None), rows[-1]]
+    taken, targets = {}, {}
+    for r in mix_sources(spark.createDataFrame(rows, COLUMNS)).collect():
+        targets[r["source_size"]] = r["target"]
+        taken[r["source_size"]] = taken.get(r["source_size"], 0) + r["size"] * r["copies"]
+        assert 0 <= r["copies"] <= 3
+    assert targets[40] == taken[40] == 120
+    assert all(abs(taken[s] / target - 1) < 0.05 for s, target in targets.items())
+
+
+def test_added_columns_do_not_clash_with_those_of_the_documents(spark, documents):
+    """The stages that return documents keep their columns, whatever these are called."""
+    named = documents.withColumns({c: F.lit(7) for c in ("count", "has_letter", "mixed_id", "mixed_copies", "kept_id", "marked_cell")})
+    benchmark = spark.createDataFrame([(1, "some text that no document holds at all")], "item_id long, text string")
+    for kept in (documents_in_known_languages(named), without_near_duplicates(named),
+                 documents_without_passages(named, benchmark), mixed_documents(named)):
+        assert kept.columns == named.columns
+        assert {(r["count"], r["kept_id"], r["mixed_copies"], r["marked_cell"]) for r in kept.collect()} == {(7, 7, 7, 7)}
+
+
 def test_compressed_ids_decode_to_the_same():
     rng = np.random.default_rng(2)
     for ids in (rng.zipf(1.5, 20_000) % 900, np.zeros(5000, int), np.arange(10), np.array([3]), np.empty(0, int)):

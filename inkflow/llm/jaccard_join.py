@@ -26,7 +26,7 @@ from inkflow.session import materialize
 CELL_BITS = 21
 _SLICE_BITS = 16
 
-#: Candidates are marked in this many hashed cells, so that hardly any other text is sent to be compared.
+#: Shared keys and candidates are marked in so many bits of hashed cells, so that hardly any other row is shuffled for them.
 MARK_BITS = 26
 
 #: Shingles that one task compares at once; larger groups of candidates are compared block by block.
@@ -249,8 +249,9 @@ def jaccard_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
     shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     # Similar sets have sizes within a factor: each set enters its own size band and the next.
     band = F.floor(F.log(F.col("size")) / float(np.log(100 / percent))).cast("int")
+    shared = materialize(shared.select("key"), "shared-keys")
     entries = materialize(
-        postings.join(shared, "key").select("key", "set_id", F.explode(F.array(band, band + 1)).alias("band")), "entries")
+        rows_marked(postings, shared, "key").join(shared, "key").select("key", "set_id", F.explode(F.array(band, band + 1)).alias("band")), "entries")
     # The smallest id in a list is its hub. Lists with one hub are compared together, so that copies
     # which share many shingles meet once, not once for each of them.
     lists = entries.groupBy("key", "band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")

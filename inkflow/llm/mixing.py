@@ -84,7 +84,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     targets = source_targets(sizes, weights, most).withColumn("name", named).drop("source")
     # Fewer than 1 / LARGE documents of a source are large, so its array stays short.
     large = F.col("size") > F.col("source_size") * LARGE
-    sized = rows.join(targets, "name")
+    # Stored, so that a source with very many documents may be spread over tasks in each of the following steps.
+    sized = materialize(rows.join(targets, "name"), "sized")
     first = sized.where(large).groupBy("name").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("large"))
     plans = materialize(
         targets.join(first, "name", "left").withColumn("large", F.coalesce("large", F.array().cast("array<struct<size: bigint, doc_id: bigint>>")))

@@ -14,7 +14,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -62,7 +61,7 @@ class LetterUnits(dict):
         return self[letter]
 
 
-class WordIds:
+class WordIds(dict):
     """The ids of words as little-endian 32-bit bytes, encoded when first asked for.
 
     Words of letters only are one unit for the vocabulary, so they go straight to its merge rules, which
@@ -73,47 +72,41 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self.known: dict[str, bytes] = {}
+        super().__init__()
         self.size = 0
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.merges, self.units = self.tokenizer.model, LetterUnits(self.tokenizer.normalizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. The vocabulary drops white space, so the ids of its words follow each other."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set(chain.from_iterable(split))
         if self.size > REMEMBERED_BYTES:
-            self.known.clear()
+            self.clear()
             self.size = 0
-        other = []
-        for word in words.difference(self.known):
-            stem = word.rstrip(ENDINGS)
-            if stem.isalpha() and (ids := self._letters(stem)) is not None:
-                if len(stem) < len(word):
-                    self._keep(word, ids + self._ending(word[len(stem):]))
-            else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self._keep(word, array("I", found.ids).tobytes())
-        return [b"".join(map(self.known.__getitem__, x)) for x in split]
-
-    def _keep(self, word: str, ids: bytes) -> bytes:
-        self.known[word] = ids
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(ENDINGS)
+        unit = self._unit(stem)
+        if unit is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif len(stem) < len(word):
+            ids = self[stem] + self[word[len(stem):]]
+        elif unit != word and word.isascii():
+            ids = self[unit]
+        else:
+            ids = array("I", [token.id for token in self.merges.tokenize(unit)]).tobytes()
+        self[word] = ids
         self.size += ENTRY_BYTES + len(word) + len(ids)
         return ids
 
-    def _ending(self, text: str) -> bytes:
-        return self.known.get(text) or self._keep(
-            text, array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
-
-    def _letters(self, word: str) -> bytes | None:
-        """The ids of a word of letters, or None if it has others once it is normalized."""
-        if (ids := self.known.get(word)) is not None:
-            return ids
-        unit = word.lower() if word.isascii() else word.translate(self.units)
-        if OTHER in unit or not is_normalized("NFC", word):
+    def _unit(self, word: str) -> str | None:
+        """A word of letters as the merge rules see it; None if it has others, also once it is normalized."""
+        if not word.isalpha():
             return None
-        return self._keep(word, array("I", [token.id for token in self.merges.tokenize(unit)]).tobytes())
+        if word.isascii():
+            return word.lower()
+        unit = word.translate(self.units)
+        return unit if OTHER not in unit and is_normalized("NFC", word) else None
 
 
 @lru_cache(maxsize=1)
@@ -134,17 +127,19 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         if len(symbols) < 2:
             break
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        # A pair is frequent only if its hashed cell is, which spares most pairs the sorting.
+        cells = _cell(pairs).astype(np.int64)
+        ordered = np.sort(pairs[np.bincount(cells, minlength=1 << 18)[cells] >= LEAST_COUNT])
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
         counts = np.diff(np.append(starts, len(ordered)))
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(often):
             break
         chosen = np.sort(ordered[starts[often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_PASS]]]])
         # Pairs are looked up by a small hash first, as most of them are not chosen.
-        cells = np.zeros(1 << 18, dtype=bool)
-        cells[_cell(chosen)] = True
-        maybe = np.flatnonzero(cells[_cell(pairs)])
+        marked = np.zeros(1 << 18, dtype=bool)
+        marked[_cell(chosen)] = True
+        maybe = np.flatnonzero(marked[cells])
         place = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
         found = chosen[place] == pairs[maybe]
         at, rule = maybe[found], place[found]

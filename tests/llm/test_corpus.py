@@ -274,6 +274,18 @@ def test_compressed_ids_decode_to_the_same():
             assert (decode(block, first, last) == ids[first:last]).all()
 
 
+def test_words_have_the_ids_of_a_full_call():
+    """Made-up strings of letters with and without accents, joined and split letters, digits, marks and white space."""
+    from inkflow.llm.queries import vocabulary_text
+    from inkflow.llm.token_files import WordIds
+
+    rng, known = random.Random(17), WordIds(vocabulary_text())
+    letters = "abcXYZ \u00e9\u00f1\u00dc\u00df\u0130\u01c5\ufb01\u65e5\u672c'\u2019.,;:!?%#*()<|>_-012\u0663\u00bd\u0301\u0307\u200b \t\r\n\u03a3\u03c3\u03c2\u0133\u212a"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(14))) for _ in range(30_000)] + ["\u0130%", "don't", "DON'T."]
+    expected = known.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in known.encode(texts)] == [x.ids for x in expected]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, documents, nothing, scratch):
     from tokenizers import Tokenizer
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from inkflow.llm.shingles import text_slices
 
 #: A block ends with the document that takes it to this many ids.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 
 #: Passes of pair replacement over a block, new symbols per pass, and the count that makes a pair worth one.
 PASSES, PAIRS_PER_PASS, LEAST_COUNT = 6, 8192, 24

@@ -91,6 +91,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``limit`` bytes of text, or one longer text."""
+    # Workers outlive a task, and would keep what earlier batches and stages no longer use.
+    pa.default_memory_pool().release_unused()
     texts = batch.column(column).cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first = 0

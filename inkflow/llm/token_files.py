@@ -246,8 +246,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_words.cache_clear()  # workers are used again, and their words are not needed to decode
         for batch in batches:
-            for block in batch.to_pylist():
+            for number in range(len(batch)):
+                block = batch.slice(number, 1).to_pylist()[0]
                 ids = decode(block).astype("<u4")
                 ends = np.cumsum(block["n_tokens"])
                 starts = ends - np.array(block["n_tokens"])

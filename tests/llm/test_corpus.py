@@ -13,7 +13,7 @@ from inkflow.llm.decontamination import benchmark_passages, documents_without_pa
 from inkflow.llm.fingerprints import edit_distance, edited_fingerprints, likeness
 from inkflow.llm.jaccard_join import jaccard_classes, without_near_duplicates
 from inkflow.llm.language_id import documents_in_known_languages, identify_languages
-from inkflow.llm.main_text import extract_main_text, main_text
+from inkflow.llm.main_text import extract_main_text, main_text, match, merge, read_tree, write_tree
 from inkflow.llm.mixing import mix_sources, mixed_documents
 from inkflow.llm.repeated_passages import repeated_passages
 from inkflow.llm.sharding import minimax_cuts, shard_documents
@@ -194,6 +194,66 @@ def test_three_pages_are_enough_for_text_on_all_of_them(spark):
     assert got == {i: f"The article with number {i}" + ("\n\nOften said" if i else "") for i in range(3)}
 
 
+def test_constant_headings_stay_before_text_that_varies(spark):
+    page = "<div><p>About number {0}</p><h2>Background</h2><p>Story of {0}</p><h2>Newsletter</h2><p>Sign up today</p></div>"
+    got = articles(spark, [page.format(i) for i in range(12)])
+    assert got == {i: f"About number {i}\n\nBackground\n\nStory of {i}" for i in range(12)}
+
+
+def test_template_text_is_found_where_pages_differ_in_their_elements(spark):
+    page = "<body>{1}<div><p>Story of {0}</p></div>{2}<div><ul><li>Call us</li></ul><p>Open daily</p></div>"
+    extra = ("", "<div><table><tr><td>Extra {0}</td></tr></table></div>", "<section><p>Extra {0}</p></section>")
+    got = articles(spark, [page.format(i, extra[i % 3].format(i), extra[i // 3 % 3].format(i)) for i in range(18)])
+    assert got == {i: "\n\n".join([f"Extra {i}"] * (i % 3 > 0) + [f"Story of {i}"] + [f"Extra {i}"] * (i // 3 % 3 > 0)) for i in range(18)}
+
+
+def plain_matching(one, other):
+    """The most elements that two trees of (tag, children) share, by trying every choice."""
+    if one[0] != other[0]:
+        return 0
+
+    def best(a, b):
+        if not a or not b:
+            return 0
+        return max(best(a[1:], b), best(a, b[1:]), plain_matching(a[0], b[0]) + best(a[1:], b[1:]))
+
+    return 1 + best(one[1], other[1])
+
+
+def test_trees_are_matched_and_merged():
+    rng = random.Random(12)
+
+    def tree(depth):
+        return rng.choice("ab") if depth else "", [tree(depth + 1) for _ in range(rng.randrange(4))] if depth < 3 else []
+
+    def text(node, depth=0):
+        return " ".join([f"{depth}/{node[0]}", *(text(child, depth + 1) for child in node[1])])
+
+    for _ in range(100):
+        one, other = tree(0), tree(0)
+        shared, pairs = match(read_tree(text(one)), read_tree(text(other)))
+        assert shared == len(pairs) == plain_matching(one, other)
+        wrapper = read_tree(text(one))
+        merge(wrapper, read_tree(text(other)))
+        merged = write_tree(wrapper)
+        # The wrapper has all elements of both, and no more than it needs.
+        assert len(merged.split(" ")) == len(text(one).split(" ")) + len(text(other).split(" ")) - shared
+        assert all(match(read_tree(merged), read_tree(text(x)))[0] == len(text(x).split(" ")) for x in (one, other))
+
+
+def test_pages_of_many_layouts_and_odd_pages(spark):
+    tags = "section div ul table blockquote".split()
+    rng = random.Random(13)
+    pages = ["".join(f"<{t}><p>Part {i} {k}</p></{t}>" for k, t in enumerate(rng.choices(tags, k=5))) + "<footnote><p>All rights</p></footnote>" for i in range(150)]
+    rows = [(i, "http://many.example/", page, "x") for i, page in enumerate(pages)]
+    rows += [(None, None, "<p>No address</p>", None), (7, "http://many.example/", pages[7], "x"), (200, None, "", None), (201, "odd", None, None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, layout string")
+    got = [(r["page_id"], r["text"]) for r in extract_main_text(df).collect()]
+    expected = [(i, "\n\n".join(f"Part {i} {k}" for k in range(5))) for i in [*range(150), 7]]
+    assert sorted(got, key=str) == sorted([*expected, (None, "No address"), (200, ""), (201, "")], key=str)
+    assert extract_main_text(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><article><p>Kept</article>",
     "<body class=search><div class='with-header overflow-hidden'><p>Kept</div>",

@@ -196,6 +196,7 @@ def read_tree(text: str) -> Tree:
 
 
 def write_tree(tree: Tree, depth: int = 0) -> str:
+    """A tree as depth/tag for each element, in page order."""
     return " ".join([f"{depth}/{tree.tag}", *(write_tree(child, depth + 1) for child in tree.children)])
 
 

@@ -16,6 +16,14 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand texts to Python workers in batches of about ``size`` bytes, whatever the length of the texts.
+
+    Spark's own bound is 64 MB, which each task holds several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

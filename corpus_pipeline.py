@@ -14,21 +14,24 @@ from inkflow.llm.language_id import documents_in_known_languages
 from inkflow.llm.mixing import mixed_documents
 from inkflow.llm.queries import END_ID, vocabulary_text
 from inkflow.llm.token_files import read_token_files, write_token_files
-from inkflow.session import materialize, scratch_path, table_path
+from inkflow.session import bound_batches, materialize, scratch_path, table_path
 
 
 def known_languages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents whose language is told with certainty."""
+    bound_batches(spark)
     return documents_in_known_languages(documents)
 
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return without_near_duplicates(documents)
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of the benchmark."""
+    bound_batches(spark)
     return documents_without_passages(documents, spark.read.parquet(table_path(tables, "benchmark")))
 
 
@@ -39,6 +42,7 @@ def weighted_documents(spark: SparkSession, documents: DataFrame, tables: str) -
 
 def token_files(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Write token files and return the place of every document in them."""
+    bound_batches(spark)
     path = scratch_path(spark, "corpus-tokens")
     write_token_files(documents, path, vocabulary_text(), END_ID)
     return read_token_files(spark, path)

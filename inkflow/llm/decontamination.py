@@ -5,6 +5,8 @@ By the q-gram lemma, a passage within ``e`` edits of an item of ``m`` bytes keep
 item) that differ by at most ``e``. So shared q-grams are counted in diagonal bands of width ``2 * e + 1``
 that overlap by half, and only bands that reach the bound are verified, by aligning the item within the band.
 Documents that quote a part of an item are found in the same way, by windows of the item that overlap.
+In short items the bound is below one q-gram. A single change leaves their first or second half as it is, so these
+are found by their halves instead.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ GRAM, EDITS = 12, 0.05
 #: Edits of a short text may also touch this many bytes, about one word, up to an eighth of the text.
 WORD = 12
 
+#: Items below SHORT bytes are found by their halves, as one changed word can touch all of their q-grams.
+#: Items below SHORTEST bytes are a word or two that any text may hold.
+SHORT, SHORTEST = 26, 12
+
 #: Bytes in a window of an item, and from one window to the next. A quote of WINDOW + STEP - 1 bytes holds a whole window.
 WINDOW, STEP = 80, 16
 
@@ -32,6 +38,7 @@ WINDOW, STEP = 80, 16
 BLOCK_BYTES = 4 << 20
 
 _CELL_BITS = 22
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
 
@@ -89,17 +96,69 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, first: int, width: int)
     return int(costs[end]), int(begins[end]), min(len(text), first + len(item) + end)
 
 
-def _search(items: list[tuple[int, str]]) -> tuple:
-    """Tables for one block of items: their bytes, edit budgets and least counts, and their q-grams."""
+def _runs(data: np.ndarray, lengths: dict) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths in turn, a hash of that many bytes from each position on."""
+    total = np.zeros(len(data), dtype=np.uint64)
+    for length in range(1, min(max(lengths, default=0), len(data)) + 1):
+        total = total[: len(data) - length + 1] * _BASE + data[length - 1 :]
+        if length in lengths:
+            yield length, mix(total)
+
+
+def _halves(texts: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The halves of short items that one change leaves as they are, by length: their hashes in order, items and places."""
+    found: dict[int, list[tuple[int, int, int]]] = {}
+    for number, text in enumerate(texts):
+        budget = _budget(len(text))
+        length = -(-(len(text) - budget) // 2) if budget else len(text)
+        for place in {0, len(text) - length}:
+            (_, hashes), = _runs(text[place : place + length], {length: None})
+            found.setdefault(length, []).append((int(hashes[0]), number, place))
+    return {length: (np.array([h for h, _, _ in sorted(rows)], dtype=np.uint64), *np.array([x[1:] for x in sorted(rows)]).T)
+            for length, rows in found.items()}
+
+
+def _find_short(short: tuple, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """As ``_find``, for short items."""
+    ids, texts, halves = short
+    found = set()
+    for length, hashes in _runs(data, halves):
+        keys, items, places = halves[length]
+        cells = np.zeros(1 << 16, dtype=bool)
+        cells[keys >> np.uint64(48)] = True
+        at = np.flatnonzero(cells[hashes >> np.uint64(48)])
+        low, high = np.searchsorted(keys, hashes[at], "left"), np.searchsorted(keys, hashes[at], "right")
+        row = np.searchsorted(offsets, at, "right") - 1
+        known = (high > low) & (at + length <= offsets[row + 1])
+        for a, r, first, last in zip(at[known].tolist(), row[known].tolist(), low[known].tolist(), high[known].tolist()):
+            text = data[offsets[r] : offsets[r + 1]]
+            for item, place in zip(items[first:last].tolist(), places[first:last].tolist()):
+                budget = _budget(len(texts[item]))
+                edits, start, end = banded_alignment(texts[item], text, a - int(offsets[r]) - place - budget, 2 * budget + 1)
+                if edits <= budget and (r, item, start, end) not in found:
+                    found.add((r, item, start, end))
+                    yield r, ids[item], start, end, edits
+
+
+def _search(items: list[tuple[int, str]]) -> tuple[tuple, tuple]:
+    """Tables for one block of items: one for those that are long enough for q-grams, one for the others."""
+    folded = [(item_id, _folded(text.encode("utf-8", "replace"))) for item_id, text in items]
+    short = [x for x in folded if len(x[1]) < SHORT]
+    texts = [text for _, text in short]
+    return _gram_tables([x for x in folded if len(x[1]) >= SHORT]), ([item_id for item_id, _ in short], texts, _halves(texts))
+
+
+def _gram_tables(items: list[tuple[int, np.ndarray]]) -> tuple:
+    """The ids of items, their bytes, edit budgets and least counts, and their q-grams."""
     ids = np.array([item_id for item_id, _ in items], dtype=np.int64)
-    texts = [_folded(text.encode("utf-8", "replace")) for _, text in items]
+    texts = [text for _, text in items]
     budgets = np.array([_budget(len(x)) for x in texts], dtype=np.int64)
     grams = [_grams(x) for x in texts]
-    keys = np.concatenate(grams)
+    keys = np.concatenate([np.empty(0, np.uint64), *grams])
     order = np.argsort(keys, kind="stable")
-    owners = np.repeat(np.arange(len(texts)), [len(x) for x in grams])[order]
-    places = np.concatenate([np.arange(len(x)) for x in grams])[order]
-    least = np.array([_least(len(x)) for x in texts])
+    owners = np.repeat(np.arange(len(texts)), np.array([len(x) for x in grams], dtype=np.int64))[order]
+    places = np.concatenate([np.empty(0, np.int64), *(np.arange(len(x)) for x in grams)])[order]
+    least = np.array([_least(len(x)) for x in texts], dtype=np.int64)
     cells = np.zeros(1 << _CELL_BITS, dtype=bool)
     cells[keys >> np.uint64(64 - _CELL_BITS)] = True
     return ids, texts, budgets, least, keys[order], owners, places, cells
@@ -107,7 +166,10 @@ def _search(items: list[tuple[int, str]]) -> tuple:
 
 def _find(search: tuple, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item, start, end and edits of each passage in a batch of texts; places are in bytes of the row's text."""
-    ids, texts, budgets, least, keys, owners, places, cells = search
+    (ids, texts, budgets, least, keys, owners, places, cells), short = search
+    yield from _find_short(short, data, offsets)
+    if not texts:
+        return
     grams = _grams(data)
     at = np.flatnonzero(cells[grams >> np.uint64(64 - _CELL_BITS)])
     low, high = np.searchsorted(keys, grams[at], "left"), np.searchsorted(keys, grams[at], "right")
@@ -194,18 +256,18 @@ def _aligned(item: np.ndarray, text: np.ndarray, first: int, last: int, diagonal
         yield from _aligned(item, text, min(middle + STEP, last), last, diagonal, width, known)
 
 
-def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Where documents hold text of benchmark items: doc_id, item_id, start, end and edits.
 
     Letters A-Z match in either case and white space of any kind matches. A passage is a whole item or a
     part of at least 80 bytes; any quote of 95 bytes counts. One edited byte in twenty is allowed, and in short
     passages one changed word of up to twelve bytes or an eighth of the passage. ``start`` and ``end`` are byte places in the UTF-8 text. Overlapping repeats of one
-    item may be reported more than once. Null and empty texts hold nothing; items shorter than twelve
-    bytes are too common to tell anything and are not searched.
+    item may be reported more than once. Null and empty texts hold nothing. Items shorter than
+    ``shortest`` bytes are left out, as any text may hold them; those below eight bytes must match exactly.
     """
     rows = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = documents.sparkSession.createDataFrame([], _FOUND)
-    for search in _searches(benchmark):
+    for search in _searches(benchmark, shortest):
         found = found.union(rows.mapInArrow(_passages(search), _FOUND))
     return found
 
@@ -217,9 +279,9 @@ def documents_without_passages(documents: DataFrame, benchmark: DataFrame) -> Da
     return documents
 
 
-def _searches(benchmark: DataFrame) -> Iterator[Broadcast]:
+def _searches(benchmark: DataFrame, shortest: int = SHORTEST) -> Iterator[Broadcast]:
     """The benchmark's items in blocks of bounded size, ready to be searched for."""
-    items = benchmark.where(F.octet_length("text") >= GRAM).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = benchmark.where(F.octet_length("text") >= max(1, shortest)).select(F.col("item_id").cast("long").alias("item_id"), "text")
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()

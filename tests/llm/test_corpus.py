@@ -127,6 +127,33 @@ def test_parts_of_benchmark_items_and_changed_words_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted((k, 1 if k >= 0 else 2) for k, _ in rows if k != -3)
 
 
+def test_items_of_every_length_are_found_with_the_changes_they_may_have(spark):
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n - 2)).join("xq")
+    items = {size: letters(size) for size in range(5, 201)}
+    rows, want = [], set()
+    for size, item in items.items():
+        changed = [item]
+        word = min(size // 8, 12)  # one changed word, at either end and at random places
+        for at in [0, size - word, (size - word) // 2, rng.randrange(size - word + 1)] if word else []:
+            changed.append(item[:at] + "#" * word + item[at + word :])
+            changed.append(item[:at] + item[at + word :])
+        spread = list(item)
+        for part in range(size // 20):  # one edited byte in twenty
+            spread[rng.randrange(part * 20, part * 20 + 20)] = "#"
+        changed.append("".join(spread))
+        for text in changed:
+            want.add((len(rows), size))
+            rows.append((len(rows), letters(40) + text + letters(40)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = benchmark_passages(df, spark.createDataFrame(list(items.items()), "item_id long, text string"), shortest=5)
+    found = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert not want - found
+    # Below eight bytes items match exactly, and no text holds a longer one by chance.
+    assert all(items[item] in rows[doc][1] or item >= 8 for doc, item in found)
+    assert not {(doc, item) for doc, item in found - want if item >= 12}
+
+
 def test_shared_passages_are_found_with_their_place(spark, nothing):
     rng = random.Random(5)
     passage = sentence(rng, 70).split()

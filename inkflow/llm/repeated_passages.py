@@ -4,7 +4,9 @@ Runs of five words are sampled by their hashes and joined as seeds. The seeds th
 chained in order, where each gap costs, and every chain is aligned word by word to find where the common
 passage begins and ends. Each seed is compared with its first document only, so a passage that thousands of
 documents share gives one row per document, not one per pair. Long runs of words are sampled as well: documents
-that share a whole passage meet by them, even where earlier documents hold all its seeds in pieces.
+that share a whole passage meet by them, even where earlier documents hold all its seeds in pieces. Where the
+holders of a long run go on with different words, its first document may share too little with them, so there
+every run of the wanted length is compared.
 """
 
 from __future__ import annotations
@@ -134,22 +136,62 @@ def long_runs(runs: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def long_width(least: int) -> int:
+    """Words in the sampled long runs: any two texts with ``least`` equal words in a row have one in common."""
+    return max(SEED + 1, least - WINDOW + 1)
+
+
 def _seeds(least: int) -> object:
-    """Sampled seeds, and sampled runs so long that any two texts with ``least`` equal words in a row have one in common."""
-    long = max(SEED + 1, least - WINDOW + 1)
+    """Sampled seeds and long runs; for the latter also a hash of the ``least`` words from there (0 for seeds).
+
+    A text that ends before has the hash of all its words instead.
+    """
+    long = long_width(least)
+    wanted = max(least, long)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 words, bounds = word_hashes(*text_bytes(part.column("text")))
                 seeds = shingle_hashes(words, SEED)
+                whole = long_runs(seeds, wanted)
+                texts = np.array([words[a:b].sum(dtype=np.uint64) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.uint64)
                 for runs, width in ((seeds, SEED), (long_runs(seeds, long), long)):
                     found = [sampled_seeds(runs[a : max(a, b - width + 1)]) for a, b in zip(bounds[:-1], bounds[1:])]
-                    counts = [len(x) for x in found]
+                    rows = np.repeat(np.arange(len(part)), [len(x) for x in found])
                     places = np.concatenate(found).astype(np.int64)
-                    kept = runs[places + np.repeat(bounds[:-1], counts)]
-                    yield pa.record_batch([part.column("doc_id").take(pa.array(np.repeat(np.arange(len(part)), counts))),
-                                           pa.array(places.astype(np.int32)), pa.array(kept.view(np.int64))], names=["doc_id", "place", "seed"])
+                    at = places + bounds[:-1][rows]
+                    ahead = np.zeros(len(at), dtype=np.uint64)
+                    if width == long:
+                        ahead = texts[rows]
+                        inside = at + wanted <= bounds[1:][rows]
+                        ahead[inside] = whole[at[inside]]
+                        ahead |= np.uint64(1)
+                    yield pa.record_batch([part.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)),
+                                           pa.array(runs[at].view(np.int64)), pa.array(ahead.astype(np.uint32).view(np.int32))],
+                                          names=["doc_id", "place", "seed", "ahead"])
+
+    return run
+
+
+def _whole_runs(least: int) -> object:
+    """Every run of ``least`` words that covers one of the given long runs, with the first document of that run."""
+    wanted = max(least, long_width(least))
+    spare = wanted - long_width(least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                words, bounds = word_hashes(*text_bytes(part.column("text")))
+                whole = long_runs(shingle_hashes(words, SEED), wanted)
+                rows = []
+                for doc_id, a, b, held in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), part.column("held").to_pylist()):
+                    known = {p: h["first_id"] for h in held for p in range(max(0, h["place"] - spare), min(h["place"], b - a - wanted) + 1)}
+                    rows += [(doc_id, p, a + p, first_id) for p, first_id in known.items()]
+                if rows:
+                    doc_id, place, at, known_id = zip(*rows)
+                    yield pa.record_batch([pa.array(doc_id, pa.int64()), pa.array(place, pa.int32()), pa.array(whole[np.array(at)].view(np.int64)),
+                                           pa.array(known_id, pa.int64())], names=["doc_id", "place", "seed", "known_id"])
 
     return run
 
@@ -212,11 +254,20 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     without a doc_id, and repeats within one document, are not reported.
     """
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = materialize(rows.mapInArrow(_seeds(least), "doc_id long, place int, seed long"), "seeds")
-    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-              .where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
-    matches = seeds.join(firsts, "seed").where("doc_id <> first_id").groupBy("doc_id", "first_id").agg(
-        F.collect_list(F.struct("place", "first_place")).alias("matches"))
+    seeds = materialize(rows.mapInArrow(_seeds(least), "doc_id long, place int, seed long, ahead int"), "seeds")
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    shared = (seeds.groupBy("seed").agg(first, F.max("doc_id").alias("last"), (F.min("ahead") != F.max("ahead")).alias("parting"))
+              .where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"), "parting"))
+    pairs = seeds.join(shared, "seed").where("doc_id <> first_id").select("doc_id", "place", "first_id", "first_place")
+    # Later documents may share a whole run where each shares only a part of it with the first one.
+    parting = seeds.where("ahead <> 0").join(shared.where("parting"), "seed").groupBy("doc_id").agg(
+        F.collect_list(F.struct("place", "first_id")).alias("held"))
+    whole = materialize(rows.join(parting, "doc_id").mapInArrow(
+        _whole_runs(least), "doc_id long, place int, seed long, known_id long"), "whole-runs")
+    firsts = whole.groupBy("seed").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last").select(
+        "seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
+    hidden = whole.join(firsts, "seed").where("doc_id <> first_id and first_id <> known_id").select(*pairs.columns)
+    matches = pairs.unionByName(hidden).groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
     found = materialize(matches.mapInArrow(
         _chain, "doc_id long, start long, end long, other_id long, other_start long, other_end long"), "chains")
     # A chain may be short of the passage by a margin at both ends.

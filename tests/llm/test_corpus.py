@@ -188,6 +188,17 @@ def test_passages_are_found_where_earlier_documents_hold_their_pieces(spark):
     assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
 
 
+def test_passages_are_found_where_earlier_documents_hold_all_but_one_word(spark):
+    rng = random.Random(11)
+    rows, expected = [], set()
+    for i in range(0, 80, 4):
+        passage = sentence(rng, 50).split()
+        pieces = passage[:-1], passage[1:], passage, passage
+        rows += [(i + k, " ".join([f"a{i + k}", *piece, f"z{i + k}", sentence(rng, 30)])) for k, piece in enumerate(pieces)]
+        expected.add((i + 3, 1, 51, i + 2, 1, 51, 0))
+    assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
+
+
 def test_articles_lose_menus_and_template_text(spark):
     page = ("<html><script>x('<p>')</script><div class='menu'>Home</div><div><p>Tell your friends</p></div><div id=a>"
             "<h1>Title &amp; {0}</h1><p>One<br>line of an article {0}<p>Second <b>bold</b> {0}</div><div class='comments'>Nice</div>")

@@ -75,6 +75,13 @@ def test_wall_clock_text_ignores_session_zone(spark, session_zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@pytest.mark.parametrize("text", [wall_clock_text, key_text])
+def test_clock_text_converts_the_time_zone_once(spark, text):
+    df = spark.range(1).select(text(epoch_to_wall_clock("id")).alias("t"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("convert_timezone") == 1
+
+
 def test_parse_wall_clock_is_strict(spark):
     df = spark.createDataFrame(
         [("07-01-2024 05:00:00",), ("bad",), ("13-01-2024 00:00:00",), ("7-1-2024 05:00:00",),

@@ -9,7 +9,7 @@ from inkflow.operators.members import flag_exportable, flatten_members
 from inkflow.schemas import USER_CSV, USER_CSV_COLUMNS
 from inkflow.sources.blobs import safe_key, write_blobs
 from inkflow.sources.csv import read_users_csv, write_users_csv
-from inkflow.sources.manifest import read_manifest, write_manifest, write_manifest_store
+from inkflow.sources.manifest import read_manifest, replace_dates, write_manifest, write_manifest_store
 from inkflow.sources.pages import member_records, parse_page_envelopes, quarantine_pages
 
 # Member pages made up for the test.
@@ -133,3 +133,18 @@ def test_key_range_predicates_cover_every_key_once():
         assert len(preds) == parts
         for k in keys:
             assert sum(holds(p, k) for p in preds) == 1, (parts, k, preds)
+
+
+def test_dates_are_replaced_in_one_write(spark, scratch):
+    def rows(*dates):
+        columns = "id string, owner_id string, document_name string, created string, updated string, " \
+                  "original_filename string, s3_id string, dataloader string"
+        return spark.createDataFrame([(d[-1], None, None, None, None, None, None, d) for d in dates], columns)
+
+    root = f"{scratch}/manifests"
+    replace_dates(rows("20240101", "20240102", "20240103"), root, ["20240101", "20240102", "20240103"])
+    # The second date has nothing this time, the third is not named.
+    replace_dates(rows("20240101", "20240101"), root, ["20240101", "20240102"])
+    got = sorted(r["dataloader"] for r in read_manifest(spark, root).collect())
+    assert got == ["20240101", "20240101", "20240103"]
+    assert read_manifest(spark, f"{root}/dataloader=20240102").count() == 0

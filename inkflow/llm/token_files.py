@@ -18,6 +18,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ class WordIds(dict):
     """The ids of words as little-endian 32-bit bytes, encoded when first asked for.
 
     Words of letters only are one unit for the vocabulary, so they go straight to its merge rules, which
-    takes a fraction of the time of a full call. All other words are encoded by a full call.
+    takes a fraction of the time of a full call. All other words are encoded by a full call. Words in upper
+    case or with punctuation at the end are put together from the ids of their parts and not remembered.
     """
 
     def __init__(self, tokenizer: str):
@@ -82,7 +84,15 @@ class WordIds(dict):
         if self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+        # Each distinct word of the texts is looked up once.
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        places = words.flatten().dictionary_encode()
+        known = [self[word] for word in places.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.array(known, pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, dtype=np.int64)[words.offsets.to_numpy()].tolist() if texts else [0]
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(ENDINGS)
@@ -90,9 +100,9 @@ class WordIds(dict):
         if unit is None:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         elif len(stem) < len(word):
-            ids = self[stem] + self[word[len(stem):]]
+            return self[stem] + self[word[len(stem):]]
         elif unit != word and word.isascii():
-            ids = self[unit]
+            return self[unit]
         else:
             ids = array("I", [token.id for token in self.merges.tokenize(unit)]).tobytes()
         self[word] = ids
@@ -136,13 +146,16 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         if not len(often):
             break
         chosen = np.sort(ordered[starts[often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_PASS]]]])
-        # Pairs are looked up by a small hash first, as most of them are not chosen.
-        marked = np.zeros(1 << 18, dtype=bool)
-        marked[_cell(chosen)] = True
-        maybe = np.flatnonzero(marked[cells])
-        place = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-        found = chosen[place] == pairs[maybe]
-        at, rule = maybe[found], place[found]
+        # Pairs are looked up by their cells. Of chosen pairs in one cell, one is replaced now, the others later.
+        rule_of = np.full(1 << 18, -1, dtype=np.int32)
+        rule_of[_cell(chosen)] = np.arange(len(chosen))
+        chosen = chosen[rule_of[_cell(chosen)] == np.arange(len(chosen))]
+        rule_of[_cell(chosen)] = np.arange(len(chosen))
+        rule = rule_of[cells]
+        maybe = np.flatnonzero(rule >= 0)
+        rule = rule[maybe]
+        found = chosen[rule] == pairs[maybe]
+        at, rule = maybe[found], rule[found]
         # In a run of overlapping pairs every other one is replaced.
         run_starts = np.concatenate([[True], np.diff(at) > 1])
         first = np.maximum.accumulate(np.where(run_starts, np.arange(len(at)), 0))
@@ -182,16 +195,23 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
 
 
 def decode(block: dict, first: int = 0, last: int | None = None) -> np.ndarray:
-    """Ids ``first`` to ``last`` (exclusive) of a block; only the symbols that cover them are expanded."""
+    """Ids ``first`` to ``last`` (exclusive) of a block; of its sequence, only the symbols that cover them are expanded."""
     rules = np.frombuffer(block["rules"], dtype="<u4").reshape(-1, 2)
-    symbols = np.frombuffer(block["ids"], dtype="<u4")
-    ends = np.cumsum(symbol_lengths(symbols, np.frombuffer(block["lengths"], dtype="<u4"), block["first_symbol"]), dtype=np.int64)
+    symbols, lengths = np.frombuffer(block["ids"], dtype="<u4"), np.frombuffer(block["lengths"], dtype="<u4")
+    spans = symbol_lengths(symbols, lengths, block["first_symbol"])
+    ends = np.cumsum(spans, dtype=np.int64)
     last = int(ends[-1]) if last is None and len(ends) else last or 0
     if first >= last:
         return np.empty(0, np.uint32)
     low, high = np.searchsorted(ends, first, "right"), np.searchsorted(ends, last, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    return expand(symbols[low:high], rules, block["first_symbol"])[first - skipped : last - skipped]
+    symbols, spans, ends = symbols[low:high], spans[low:high], ends[low:high] - skipped
+    # Each rule is expanded once; every symbol then copies its ids from there, or itself.
+    source = np.concatenate([expand(rules.ravel(), rules, block["first_symbol"]), symbols])
+    begins = np.arange(len(source) - len(symbols), len(source))
+    new = symbols >= block["first_symbol"]
+    begins[new] = (np.cumsum(lengths, dtype=np.int64) - lengths)[symbols[new] - block["first_symbol"]]
+    return source[np.repeat(begins - (ends - spans), spans) + np.arange(ends[-1])][first - skipped : last - skipped]
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:

@@ -7,6 +7,9 @@ documents share gives one row per document, not one per pair. Long runs of words
 that share a whole passage meet by them, even where earlier documents hold all its seeds in pieces. Where the
 holders of a long run go on with different words, its first document may share too little with them, so there
 every run of the wanted length is compared.
+
+Most runs of a corpus are in one document only. Therefore only seeds are compared for all texts; long runs are
+taken from stretches whose seeds other documents have too, as an equal long run has equal seeds.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkflow.llm.shingles import mix, shingle_hashes, text_bytes, text_slices, word_hashes
@@ -43,10 +46,14 @@ for _rank, _step in enumerate(sorted(np.ndindex(_STEPS.shape), key=lambda s: (ma
     _STEPS[_step] = _rank
 
 
-def sampled_seeds(runs: np.ndarray) -> np.ndarray:
-    """Places of the seeds to keep: the smallest hash of every window, and of equal neighbours among them the first."""
+def sampled_seeds(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the seeds to keep: the smallest hash of every window, and of equal neighbours among them the first.
+
+    The second array has the place of the last of these neighbours.
+    """
     if len(runs) <= WINDOW:
-        return np.array([int(runs.argmin())]) if len(runs) else np.empty(0, np.int64)
+        only = np.array([int(runs.argmin())]) if len(runs) else np.empty(0, np.int64)
+        return only, only
     low = runs.copy()
     step = 1
     while step < WINDOW:  # the minimum of the next WINDOW values, by doubling
@@ -61,7 +68,8 @@ def sampled_seeds(runs: np.ndarray) -> np.ndarray:
         reach[: len(reach) - step] = np.maximum(reach[: len(reach) - step], reach[step:])
         step *= 2
     kept = np.flatnonzero(reach[: len(runs)] == runs)
-    return kept[np.concatenate([[True], runs[kept[1:]] != runs[kept[:-1]]])]
+    changes = np.flatnonzero(runs[kept[1:]] != runs[kept[:-1]])
+    return kept[np.append(0, changes + 1)], kept[np.append(changes, len(kept) - 1)]
 
 
 def chains(places: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -141,8 +149,43 @@ def long_width(least: int) -> int:
     return max(SEED + 1, least - WINDOW + 1)
 
 
-def _seeds(least: int) -> object:
-    """Sampled seeds and long runs; for the latter also a hash of the ``least`` words from there (0 for seeds).
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            words, bounds = word_hashes(*text_bytes(part.column("text")))
+            seeds = shingle_hashes(words, SEED)
+            found = [sampled_seeds(seeds[a : max(a, b - SEED + 1)]) for a, b in zip(bounds[:-1], bounds[1:])]
+            rows = np.repeat(np.arange(len(part)), [len(places) for places, _ in found])
+            places, lasts = (np.concatenate(x).astype(np.int64) for x in zip(*found))
+            yield pa.record_batch([part.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)),
+                                   pa.array((lasts - places).astype(np.int32)), pa.array(seeds[places + bounds[:-1][rows]].view(np.int64))],
+                                  names=["doc_id", "place", "reach", "seed"])
+
+
+def _stretches(least: int) -> object:
+    """Where sampled long runs may begin that another document has too: places between which no window lacks a shared seed."""
+    inner = long_width(least) - SEED + 1 - WINDOW  # the last window of a long run begins this far from its start
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, seeds in zip(batch.column("doc_id").to_pylist(), batch.column("seeds")):
+                places = seeds.values.field("place").to_numpy()
+                ends = np.maximum.accumulate(places + seeds.values.field("reach").to_numpy())
+                gaps = np.flatnonzero(places[1:] - ends[:-1] > WINDOW)
+                first, last = places[np.append(0, gaps + 1)] - WINDOW + 1, ends[np.append(gaps, len(ends) - 1)] - inner
+                if (wide := first <= last).any():
+                    rows.append((doc_id, [{"first": a, "last": b} for a, b in zip(first[wide].tolist(), last[wide].tolist())]))
+            if rows:
+                doc_id, stretches = zip(*rows)
+                yield pa.record_batch([pa.array(doc_id, pa.int64()), pa.array(stretches, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
+                                      names=["doc_id", "stretches"])
+
+    return run
+
+
+def _long_runs(least: int) -> object:
+    """Sampled long runs that begin in the given stretches, each with a hash of the ``least`` words from there.
 
     A text that ends before has the hash of all its words instead.
     """
@@ -154,22 +197,24 @@ def _seeds(least: int) -> object:
             for part in text_slices(batch):
                 words, bounds = word_hashes(*text_bytes(part.column("text")))
                 seeds = shingle_hashes(words, SEED)
-                whole = long_runs(seeds, wanted)
+                runs, whole = long_runs(seeds, long), long_runs(seeds, wanted)
+                found = []
+                for a, b, stretches in zip(bounds[:-1].tolist(), bounds[1:].tolist(), part.column("stretches").to_pylist()):
+                    places, _ = sampled_seeds(runs[a : max(a, b - long + 1)])
+                    near = np.zeros(len(places), dtype=bool)
+                    for s in stretches:
+                        near |= (places >= s["first"]) & (places <= s["last"])
+                    found.append(places[near])
+                rows = np.repeat(np.arange(len(part)), [len(x) for x in found])
+                places = np.concatenate(found).astype(np.int64)
+                at = places + bounds[:-1][rows]
                 texts = np.array([words[a:b].sum(dtype=np.uint64) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.uint64)
-                for runs, width in ((seeds, SEED), (long_runs(seeds, long), long)):
-                    found = [sampled_seeds(runs[a : max(a, b - width + 1)]) for a, b in zip(bounds[:-1], bounds[1:])]
-                    rows = np.repeat(np.arange(len(part)), [len(x) for x in found])
-                    places = np.concatenate(found).astype(np.int64)
-                    at = places + bounds[:-1][rows]
-                    ahead = np.zeros(len(at), dtype=np.uint64)
-                    if width == long:
-                        ahead = texts[rows]
-                        inside = at + wanted <= bounds[1:][rows]
-                        ahead[inside] = whole[at[inside]]
-                        ahead |= np.uint64(1)
-                    yield pa.record_batch([part.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)),
-                                           pa.array(runs[at].view(np.int64)), pa.array(ahead.astype(np.uint32).view(np.int32))],
-                                          names=["doc_id", "place", "seed", "ahead"])
+                ahead = texts[rows]
+                inside = at + wanted <= bounds[1:][rows]
+                ahead[inside] = whole[at[inside]]
+                yield pa.record_batch([part.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)),
+                                       pa.array(runs[at].view(np.int64)), pa.array(ahead.astype(np.uint32).view(np.int32))],
+                                      names=["doc_id", "place", "seed", "ahead"])
 
     return run
 
@@ -244,6 +289,14 @@ def _align(least: int) -> object:
     return run
 
 
+def _shared(runs: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose run (``seed``) two or more documents hold, with the run's first document and place there."""
+    same = Window.partitionBy("seed")
+    held = runs.select("*", F.min(F.struct("doc_id", "place")).over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+    return held.where("first.doc_id < last").select(
+        "doc_id", "place", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"), *columns)
+
+
 def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     """Passages of at least ``least`` words that a document shares with an earlier one (by doc_id).
 
@@ -254,20 +307,22 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     without a doc_id, and repeats within one document, are not reported.
     """
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = materialize(rows.mapInArrow(_seeds(least), "doc_id long, place int, seed long, ahead int"), "seeds")
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    shared = (seeds.groupBy("seed").agg(first, F.max("doc_id").alias("last"), (F.min("ahead") != F.max("ahead")).alias("parting"))
-              .where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"), "parting"))
-    pairs = seeds.join(shared, "seed").where("doc_id <> first_id").select("doc_id", "place", "first_id", "first_place")
+    seeds = materialize(_shared(rows.mapInArrow(_seeds, "doc_id long, place int, reach int, seed long"), "reach"), "seeds")
+    if long_width(least) - SEED + 1 < WINDOW:  # so short a run may hold no seed
+        near = rows.withColumn("stretches", F.expr("array(named_struct('first', 0, 'last', 2147483647))"))
+    else:
+        places = seeds.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "reach"))).alias("seeds"))
+        near = rows.join(materialize(places.mapInArrow(
+            _stretches(least), "doc_id long, stretches array<struct<first: int, last: int>>"), "stretches"), "doc_id")
+    runs = near.mapInArrow(_long_runs(least), "doc_id long, place int, seed long, ahead int")
+    same = Window.partitionBy("seed")
+    runs = materialize(_shared(runs.withColumn("parting", F.min("ahead").over(same) != F.max("ahead").over(same)), "parting"), "long-runs")
     # Later documents may share a whole run where each shares only a part of it with the first one.
-    parting = seeds.where("ahead <> 0").join(shared.where("parting"), "seed").groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", "first_id")).alias("held"))
-    whole = materialize(rows.join(parting, "doc_id").mapInArrow(
-        _whole_runs(least), "doc_id long, place int, seed long, known_id long"), "whole-runs")
-    firsts = whole.groupBy("seed").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last").select(
-        "seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
-    hidden = whole.join(firsts, "seed").where("doc_id <> first_id and first_id <> known_id").select(*pairs.columns)
-    matches = pairs.unionByName(hidden).groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
+    parting = materialize(runs.where("parting").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "first_id"))).alias("held")), "parting")
+    whole = rows.join(parting, "doc_id").mapInArrow(_whole_runs(least), "doc_id long, place int, seed long, known_id long")
+    hidden = _shared(whole, "known_id").where("first_id <> known_id").drop("known_id")
+    pairs = seeds.drop("reach").unionByName(runs.drop("parting")).unionByName(hidden).where("doc_id <> first_id")
+    matches = pairs.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
     found = materialize(matches.mapInArrow(
         _chain, "doc_id long, start long, end long, other_id long, other_start long, other_end long"), "chains")
     # A chain may be short of the passage by a margin at both ends.

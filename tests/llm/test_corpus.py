@@ -199,6 +199,16 @@ def test_passages_are_found_where_earlier_documents_hold_all_but_one_word(spark)
     assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
 
 
+def test_only_runs_of_several_documents_are_stored(spark, monkeypatch):
+    from inkflow.llm import repeated_passages as module
+
+    stored, store = {}, module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df, name: stored.setdefault(name, store(df, name)))
+    texts = [" ".join(f"word{i}x{k}" for k in range(200)) for i in range(20)]
+    assert repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+    assert {name: df.count() for name, df in stored.items() if df.count()} == {}
+
+
 def test_articles_lose_menus_and_template_text(spark):
     page = ("<html><script>x('<p>')</script><div class='menu'>Home</div><div><p>Tell your friends</p></div><div id=a>"
             "<h1>Title &amp; {0}</h1><p>One<br>line of an article {0}<p>Second <b>bold</b> {0}</div><div class='comments'>Nice</div>")
@@ -384,6 +394,16 @@ def test_words_have_the_ids_of_a_full_call():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in known.encode(texts)] == [x.ids for x in expected]
 
 
+def test_words_are_remembered_once_for_all_their_forms():
+    from inkflow.llm.queries import vocabulary_text
+    from inkflow.llm.token_files import WordIds
+
+    known = WordIds(vocabulary_text())
+    assert len(set(known.encode(["river", "River", "RIVER"]))) == 1
+    known.encode(["River, river. RIVER!", "", "river"])
+    assert set(known) == {"river", "", ",", ".", "!"}
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, documents, nothing, scratch):
     from tokenizers import Tokenizer
 

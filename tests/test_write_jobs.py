@@ -83,3 +83,15 @@ def test_staging_from_a_csv_file_equals_staging_from_the_table(spark, tables, sc
     got = users.stage_csv_snapshot(spark, path, staging=os.path.join(scratch, "staging"))
     want = users.user_staging_load(spark, folder, d)
     assert _rows(got, USER_COLUMNS) == _rows(want, USER_COLUMNS)
+
+
+def test_documents_of_one_file_are_stored_by_all_cores(spark, scratch, monkeypatch):
+    """The downloads are made up for the test."""
+    tasks, store = [], export.store_blobs
+    monkeypatch.setattr(export, "store_blobs", lambda docs, root: tasks.append(docs.rdd.getNumPartitions()) or store(docs, root))
+    rows = [(f"d{k}", 200, b"content %d" % k) for k in range(40)]
+    spark.createDataFrame(rows, "doc_id string, http_status int, content binary").coalesce(1).write.parquet(f"{scratch}/one-file")
+    docs = spark.createDataFrame([(r[0], f"key/{r[0]}") for r in rows], "id string, s3_id string")
+    outcome = export.archive_documents(docs, spark.read.parquet(f"{scratch}/one-file"), f"file://{scratch}/one-store").collect()
+    assert {(r["id"], r["stored_bytes"], r["error"]) for r in outcome} == {(i, len(content), None) for i, _, content in rows}
+    assert tasks == [spark.sparkContext.defaultParallelism]
